@@ -69,11 +69,12 @@ def _side(lookup: DataFrame, side: str) -> DataFrame:
     )
 
 
-def enrich_with_lookup(alerts: DataFrame, lookup: DataFrame) -> DataFrame:
+def enrich_with_lookup(alerts: DataFrame, lookup: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
     """Enrich canonical alerts given an address lookup (intel.address_intel).
 
     Row count is preserved: the lookup has one row per address and both joins
     are left joins. An alert whose lookups fail keeps scores 0 and 'Unknown'.
+    extra_columns of `alerts` are carried through after the enriched columns.
     """
     joined = alerts.join(_side(lookup, "source"), "source_ip", "left").join(
         _side(lookup, "destination"), "destination_ip", "left"
@@ -99,6 +100,7 @@ def enrich_with_lookup(alerts: DataFrame, lookup: DataFrame) -> DataFrame:
         (src_private & dst_private).alias("is_internal_traffic"),
         (~src_private).alias("external_source"),
         (~dst_private).alias("external_dest"),
+        *(extra_columns or []),
     )
     return enriched.withColumn(
         "threat_score",

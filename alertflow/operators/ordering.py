@@ -30,11 +30,13 @@ _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 
 def rank_by(df: DataFrame, order: list[Column], name: str, key_columns: list[str] | None = None,
-            num_partitions: int | None = None) -> DataFrame:
+            num_partitions: int | None = None, ties: bool = True) -> DataFrame:
     """Add a RANK()-style column `name` for the given global ordering.
 
     key_columns names the columns the ordering uses (defaults to the names in
-    `order`); rows equal on all of them share a rank.
+    `order`); rows equal on all of them share a rank. With ties=False the
+    column is a ROW_NUMBER()-style position instead (exact ties get
+    consecutive positions in an unspecified order).
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,7 +59,7 @@ def rank_by(df: DataFrame, order: list[Column], name: str, key_columns: list[str
         offsets.append(running)
         running += by_part.get(part, 0)
     offset_array = F.array(*[F.lit(o).cast("long") for o in offsets]) if offsets else F.array().cast("array<long>")
-    first_pos = F.min("_pos").over(Window.partitionBy(*key_columns))
+    first_pos = F.min("_pos").over(Window.partitionBy(*key_columns)) if ties else F.col("_pos")
     part_id = F.shiftright(first_pos, _INDEX_BITS)
     local_index = first_pos.bitwiseAND(F.lit(_INDEX_MASK))
     rank = F.coalesce(F.get(offset_array, part_id.cast("int")), F.lit(0).cast("long")) + local_index + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
             configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        # A single-machine session may keep its checkpoints in a fresh local folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="alertflow-checkpoints-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 
