@@ -26,3 +26,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """An input table read as a stream of its files, oldest file first.
+
+    A table stored as a directory of files streams that directory; a table
+    stored as a single file streams its folder restricted to that file name.
+    """
+    path = table_path(folder, name)
+    reader = (
+        spark.readStream.schema(TABLE_SCHEMAS[name])
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", False)
+    )
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
