@@ -80,7 +80,8 @@ EXPORT_COLUMNS = [
 
 
 def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export folder back by header name."""
+    """Read an export folder back by header name. The export never writes a
+    null, so an empty cell is the empty string."""
     schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)
     raw = (
         spark.read.schema(schema)
@@ -97,8 +98,7 @@ def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
         *[
             F.col(c).cast("double").alias(c) if c == "risk_score"
             else F.col(c).cast("int").alias(c) if c == "priority"
-            else F.coalesce(F.col(c), F.lit("")).alias(c) if c in ("mitre_tags", "actions_taken")
-            else F.col(c)
+            else F.coalesce(F.col(c), F.lit("")).alias(c)
             for c in EXPORT_COLUMNS
         ]
     )
