@@ -72,10 +72,14 @@ def with_ipv6_hex(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     '::' and a dotted-quad tail allowed), null for anything else."""
     staged = (
         df.withColumn("_v6plain", _ipv4_tail_as_groups(F.col(text_col)))
-        .withColumn("_v6halves", F.split(F.col("_v6plain"), "::"))
-        .withColumn("_v6left", _groups(F.get(F.col("_v6halves"), 0)))
-        .withColumn("_v6right", _groups(F.coalesce(F.get(F.col("_v6halves"), 1), F.lit(""))))
-        .withColumn("_v6full", F.coalesce(F.col("_v6plain").rlike(_IPV6_FULL), F.lit(False)))
+        .withColumns({
+            "_v6halves": F.split(F.col("_v6plain"), "::"),
+            "_v6full": F.coalesce(F.col("_v6plain").rlike(_IPV6_FULL), F.lit(False)),
+        })
+        .withColumns({
+            "_v6left": _groups(F.get(F.col("_v6halves"), 0)),
+            "_v6right": _groups(F.coalesce(F.get(F.col("_v6halves"), 1), F.lit(""))),
+        })
         .withColumn(
             "_v6ok",
             F.col("_v6full")
@@ -166,8 +170,7 @@ def classify_addresses(df: DataFrame, text_col: str = "address", keep_hex: bool
         .otherwise(F.lit(False))
     )
     result = (
-        staged.withColumn("version", version.cast("int"))
-        .withColumn("is_private", private)
+        staged.withColumns({"version": version.cast("int"), "is_private": private})
         .withColumn("ip_bits", address_bits(F.col("version"), F.col("_v4"), F.col("_v6hex")))
         .drop("_v4")
     )

@@ -92,6 +92,18 @@ def with_event_time(df: DataFrame, text_col: str, prefix: str) -> DataFrame:
     )
 
 
+def integer_value(text: Column, type_name: str) -> Column:
+    """The truncated integral value of number text, null unless it parses."""
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1)
+    return F.when(trimmed.rlike(NUMBER_PATTERN), whole.try_cast(type_name))
+
+
+def parse_status(text: Column, value: Column) -> Column:
+    """'absent' for null or blank text, 'parsed' when value is set, else 'bad'."""
+    return F.when(is_blank(text), F.lit(ABSENT)).when(value.isNotNull(), F.lit(PARSED)).otherwise(F.lit(BAD))
+
+
 def with_integer(df: DataFrame, text_col: str, type_name: str, prefix: str) -> DataFrame:
     """Add {prefix}_value and {prefix}_status for number text.
 

@@ -60,14 +60,22 @@ def parse_records(records: DataFrame, as_of) -> DataFrame:
         raw = raw.withColumn("received_at", F.lit(None).cast("timestamp"))
     run_time = as_timestamp(as_of)
 
-    staged = raw.withColumn("_t_text", chosen_field("timestamp"))
-    staged = parsing.with_event_time(staged, "_t_text", "_t")
+    # Three projections: chosen texts, parsed values, statuses.
     prefixes = {"timestamp": "_t"}
-    for i, (name, type_name) in enumerate(_NUMERIC_FIELDS.items()):
-        prefix = f"_n{i}"
-        staged = staged.withColumn(f"{prefix}_text", chosen_field(name))
-        staged = parsing.with_integer(staged, f"{prefix}_text", type_name, prefix)
-        prefixes[name] = prefix
+    texts = {"_t_text": chosen_field("timestamp")}
+    for i, name in enumerate(_NUMERIC_FIELDS):
+        prefixes[name] = f"_n{i}"
+        texts[f"_n{i}_text"] = chosen_field(name)
+    staged = raw.withColumns(texts)
+    values = {"_t_value": parsing.parse_time_value(F.col("_t_text"))}
+    for name, type_name in _NUMERIC_FIELDS.items():
+        prefix = prefixes[name]
+        values[f"{prefix}_value"] = parsing.integer_value(F.col(f"{prefix}_text"), type_name)
+    staged = staged.withColumns(values)
+    staged = staged.withColumns({
+        f"{prefix}_status": parsing.parse_status(F.col(f"{prefix}_text"), F.col(f"{prefix}_value"))
+        for prefix in prefixes.values()
+    })
 
     reason = None
     value = None

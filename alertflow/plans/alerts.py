@@ -32,11 +32,29 @@ def use_utc(spark: SparkSession) -> None:
 
 
 class AlertStages:
-    """Lazily built stage tables of one alert run over a folder."""
+    """Lazily built stage tables of one alert run over a folder.
+
+    Stage plans are reused by later jobs of the same session on the same
+    folder and run time (only the plans: no data is cached).
+    """
+
+    _plans: dict = {}
+
+    def __new__(cls, spark: SparkSession, folder: str, as_of=RUN_AS_OF, playbook: dict | None = None,
+                records: DataFrame | None = None):
+        if records is not None or playbook is not None:
+            return super().__new__(cls)
+        key = (spark.sparkContext.applicationId, id(spark), folder, str(as_of))
+        if key not in cls._plans:
+            cls._plans[key] = super().__new__(cls)
+        return cls._plans[key]
 
     def __init__(self, spark: SparkSession, folder: str, as_of=RUN_AS_OF, playbook: dict | None = None,
                  records: DataFrame | None = None):
         use_utc(spark)
+        if getattr(self, "_ready", False):
+            return
+        self._ready = True
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
