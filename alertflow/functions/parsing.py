@@ -48,23 +48,20 @@ def _zone(zone: Column) -> Column:
 def canonical_time_text(text: Column) -> Column:
     """Rewrite an accepted layout as 'yyyy-MM-dd HH:mm:ss.ffffff+HH:MM';
     null when the text matches no layout. Fractions beyond microseconds are
-    truncated; text without a zone is UTC."""
-    frac = F.rpad(F.substring(F.regexp_extract(text, ISO_PATTERN, 7), 1, 6), 6, "0")
+    truncated; text without a zone is UTC.
+
+    One anchored regular expression validates each layout; the fields then
+    sit at fixed positions, so they are cut out with substrings.
+    """
+    rest = F.substring(text, 20, 1 << 20)
+    frac = F.rpad(F.substring(F.regexp_extract(rest, r"^\.([0-9]+)", 1), 1, 6), 6, "0")
+    zone = F.regexp_extract(rest, r"(Z|[+-][0-9]{2}:?[0-9]{2})$", 1)
     iso_text = F.concat(
-        F.regexp_extract(text, ISO_PATTERN, 1), F.lit("-"),
-        F.regexp_extract(text, ISO_PATTERN, 2), F.lit("-"),
-        F.regexp_extract(text, ISO_PATTERN, 3), F.lit(" "),
-        F.regexp_extract(text, ISO_PATTERN, 4), F.lit(":"),
-        F.regexp_extract(text, ISO_PATTERN, 5), F.lit(":"),
-        F.regexp_extract(text, ISO_PATTERN, 6), F.lit("."), frac,
-        _zone(F.regexp_extract(text, ISO_PATTERN, 8)),
+        F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), frac, _zone(zone)
     )
     us_text = F.concat(
-        F.regexp_extract(text, US_PATTERN, 3), F.lit("-"),
-        F.regexp_extract(text, US_PATTERN, 1), F.lit("-"),
-        F.regexp_extract(text, US_PATTERN, 2), F.lit(" "),
-        F.regexp_extract(text, US_PATTERN, 4), F.lit(":"),
-        F.regexp_extract(text, US_PATTERN, 5), F.lit(":00.000000+00:00"),
+        F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 4, 2),
+        F.lit(" "), F.substring(text, 12, 5), F.lit(":00.000000+00:00"),
     )
     return F.when(text.rlike(ISO_PATTERN), iso_text).when(text.rlike(US_PATTERN), us_text)
 

@@ -121,6 +121,24 @@ def distinct_alert_addresses(alerts: DataFrame) -> DataFrame:
     )
 
 
+def record_addresses(records: DataFrame) -> DataFrame:
+    """Every address text that normalization can produce from raw records
+    (canonical, else alias, else the default), read from the four address
+    columns only. A superset of the normalized alerts' addresses: enough for
+    the left joins of enrichment without parsing times and numbers first."""
+    from alertflow.operators.normalize import chosen_field
+
+    default = F.lit(rules.ALERT_DEFAULTS["source_ip"])
+    return records.select(
+        F.explode(
+            F.array(
+                F.coalesce(chosen_field("source_ip"), default),
+                F.coalesce(chosen_field("destination_ip"), F.lit(rules.ALERT_DEFAULTS["destination_ip"])),
+            )
+        ).alias("address")
+    )
+
+
 def address_intel(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     """Resolve distinct addresses against the cleaned feed.
 

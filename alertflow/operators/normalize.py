@@ -114,17 +114,31 @@ def parse_records(records: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _rows_where(parsed: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """Rows of `parsed` where keep holds, as the given columns.
+
+    Written as a conditional inline rather than a filter: a filter on the
+    parse results would be pushed below the parsing projection and run every
+    regular expression twice.
+    """
+    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def canonical_from_parsed(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reject_reason").isNull()).select(*schemas.CANONICAL_COLUMNS)
+    return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in schemas.CANONICAL_COLUMNS])
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reject_reason").isNotNull()).select(
-        F.col("raw_id").alias("id"),
-        "source_file",
-        "received_at",
-        F.col("reject_reason").alias("reason"),
-        F.col("reject_value").alias("raw_value"),
+    return _rows_where(
+        parsed,
+        F.col("reject_reason").isNotNull(),
+        [
+            F.col("raw_id").alias("id"),
+            F.col("source_file"),
+            F.col("received_at"),
+            F.col("reject_reason").alias("reason"),
+            F.col("reject_value").alias("raw_value"),
+        ],
     )
 
 

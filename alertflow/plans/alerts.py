@@ -95,9 +95,14 @@ class AlertStages:
     def lookup(self) -> DataFrame:
         return intel.address_intel(intel.distinct_alert_addresses(self.normalized), self.networks)
 
+    @cached_property
+    def enrich_lookup(self) -> DataFrame:
+        """Address lookup over every address the raw records can yield."""
+        return intel.address_intel(intel.record_addresses(normalize.conform_raw(self.records)), self.networks)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.enrich_with_lookup(self.normalized, self.lookup)
+        return enrich.enrich_with_lookup(self.normalized, self.enrich_lookup)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertflow import schemas
-from alertflow.operators import cases, enrich, feeds, intel, triage
+from alertflow.operators import cases, enrich, feeds, intel, normalize, triage
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages, use_utc
-from alertflow.sources.tables import read_table
+from alertflow.sources.tables import read_optional_table, read_table
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,13 +98,17 @@ def endpoint_unreadable(spark, folder):
 
 
 def multi_source_alerts(spark: SparkSession, folder: str, as_of=RUN_AS_OF) -> DataFrame:
-    """Canonical alerts from exports, SIEM pages and endpoint lines, with origin."""
-    stages = AlertStages(spark, folder, as_of)
-    export = stages.normalized.withColumn("origin", F.lit("export"))
-    siem = feeds.conform_siem(feeds.flatten_siem(feeds.scan_siem_pages(_pages(spark, folder)), as_of)).withColumn(
+    """Canonical alerts from exports, SIEM pages and endpoint lines, with
+    origin. An absent source table contributes no rows."""
+    use_utc(spark)
+    records = read_optional_table(spark, folder, "alert_records")
+    export = normalize.normalize_alerts(records, as_of).withColumn("origin", F.lit("export"))
+    pages = read_optional_table(spark, folder, "siem_pages")
+    siem = feeds.conform_siem(feeds.flatten_siem(feeds.scan_siem_pages(pages), as_of)).withColumn(
         "origin", F.lit("siem")
     )
-    endpoint = feeds.conform_endpoint(feeds.flatten_endpoint(_lines(spark, folder), as_of)).withColumn(
+    lines = read_optional_table(spark, folder, "endpoint_lines")
+    endpoint = feeds.conform_endpoint(feeds.flatten_endpoint(lines, as_of)).withColumn(
         "origin", F.lit("endpoint")
     )
     return export.unionByName(siem).unionByName(endpoint).select(*schemas.CANONICAL_COLUMNS, "origin")

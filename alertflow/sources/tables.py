@@ -28,6 +28,19 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like read_table, but an absent table reads as an empty one."""
+    if not is_directory(spark, table_path(folder, name)) and not _exists(spark, table_path(folder, name)):
+        return empty_table(spark, name)
+    return read_table(spark, folder, name)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -118,3 +118,17 @@ def test_csv_export_round_trip(spark, folder):
     assert exported.count() == outcomes.count()
     expected = outcomes.select("id", F.array_join("actions_taken", ", ").alias("actions_taken"), "action_status")
     assert exported.select("id", "actions_taken", "action_status").exceptAll(expected).count() == 0
+
+
+def test_absent_sources_contribute_nothing(spark, small_folder, scratch_dir):
+    import shutil
+
+    only_exports = os.path.join(scratch_dir, "exports_only")
+    os.makedirs(only_exports)
+    shutil.copy(os.path.join(small_folder, "alert_records.parquet"), only_exports)
+    combined = feeds.multi_source_ingest(spark, only_exports)
+    assert combined.count() == alerts.alert_normalize(spark, small_folder).count()
+    assert {r["origin"] for r in combined.select("origin").distinct().collect()} == {"export"}
+    empty = os.path.join(scratch_dir, "nothing")
+    os.makedirs(empty)
+    assert feeds.multi_source_ingest(spark, empty).count() == 0
