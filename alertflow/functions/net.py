@@ -71,7 +71,8 @@ def with_ipv6_hex(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add out_col: 32 lower-case hex digits for valid IPv6 text (any case,
     '::' and a dotted-quad tail allowed), null for anything else."""
     staged = (
-        df.withColumn("_v6plain", _ipv4_tail_as_groups(F.col(text_col)))
+        # Only text with a colon can be IPv6; everything else skips the work.
+        df.withColumn("_v6plain", F.when(F.col(text_col).contains(":"), _ipv4_tail_as_groups(F.col(text_col))))
         .withColumns({
             "_v6halves": F.split(F.col("_v6plain"), "::"),
             "_v6full": F.coalesce(F.col("_v6plain").rlike(_IPV6_FULL), F.lit(False)),
@@ -185,7 +186,7 @@ def classify_distinct(df: DataFrame, text_col: str = "address", keep_hex: bool =
     join keys on these columns then stop at the aggregation instead of being
     rewritten into (and multiplying) the parsing expressions underneath.
     """
-    staged = classify_addresses(df.select(text_col), text_col, keep_hex=keep_hex)
+    staged = classify_addresses(df.select(text_col).distinct(), text_col, keep_hex=keep_hex)
     outputs = ["version", "is_private", "ip_bits"] + (["v6hex"] if keep_hex else [])
     return staged.groupBy(text_col).agg(*[F.max(c).alias(c) for c in outputs])
 

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow import rules
 from alertflow.functions import net, parsing
 from alertflow.operators import enrich, intel, metrics, normalize, respond, triage
-from alertflow.sources.tables import read_table
+from alertflow.sources.tables import read_table, spread
 
 # Default run time of the registered jobs (just after the alert span ends).
 RUN_AS_OF = "2025-07-01 00:00:00"
@@ -65,7 +66,7 @@ class AlertStages:
     def records(self) -> DataFrame:
         if self._records is not None:
             return self._records
-        return read_table(self.spark, self.folder, "alert_records")
+        return spread(read_table(self.spark, self.folder, "alert_records"))
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -97,8 +98,13 @@ class AlertStages:
 
     @cached_property
     def enrich_lookup(self) -> DataFrame:
-        """Address lookup over every address the raw records can yield."""
-        return intel.address_intel(intel.record_addresses(normalize.conform_raw(self.records)), self.networks)
+        """Address lookup over every address the raw records can yield.
+
+        Both enrichment joins (source and destination) read it, so it is
+        persisted: one row per distinct address, computed once.
+        """
+        lookup = intel.address_intel(intel.record_addresses(normalize.conform_raw(self.records)), self.networks)
+        return lookup.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from alertflow import schemas
 from alertflow.operators import cases, enrich, feeds, intel, normalize, triage
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages, use_utc
-from alertflow.sources.tables import read_optional_table, read_table
+from alertflow.sources.tables import read_optional_table, read_table, spread
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "siem_pages")
+    return spread(read_table(spark, folder, "siem_pages"))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "endpoint_lines")
+    return spread(read_table(spark, folder, "endpoint_lines"))
 
 
 # ---------------------------------------------------------------- SIEM

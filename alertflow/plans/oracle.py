@@ -36,4 +36,5 @@ ORACLE_SQL = {
     "resolver_allowlist": _with_canonical(load("resolver_flags")),
     "technique_tags": _with_canonical(load("technique_tag_lists")),
     "alert_timeline": _with_canonical(load("alert_timeline_positions")),
+    "siem_high_level_alerts": load("siem_high_level_items"),
 }

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from alertflow.operators import enrich, intel, normalize, respond, triage
 from alertflow.operators.normalize import as_timestamp
 from alertflow.plans.alerts import DEFAULT_RECIPIENTS, RUN_AS_OF, AlertStages, use_utc
 from alertflow.session import run_folder
-from alertflow.sources.tables import read_table
+from alertflow.sources.tables import read_table, spread
 
 RUN_STATS_SCHEMA = "run_id string, run_time timestamp, alerts_processed bigint, failed boolean"
 
@@ -127,7 +128,7 @@ def run_alert_batch(spark: SparkSession, folder: str, out_root: str, as_of=RUN_A
 
 
 def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarantine_levels) -> DataFrame:
-    records = read_table(spark, folder, "alert_records")
+    records = spread(read_table(spark, folder, "alert_records"))
     feed = read_table(spark, folder, "net_intel")
     prior_blocks = read_table(spark, folder, "prior_blocks")
     tag = F.lit(run_id).alias("run_id")
@@ -137,8 +138,12 @@ def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarant
     _write(normalize.canonical_from_parsed(parsed), f"{out_root}/normalized")
     normalized = spark.read.parquet(f"{out_root}/normalized")
 
-    lookup = intel.address_intel(intel.distinct_alert_addresses(normalized), intel.intel_networks(feed))
+    # Both enrichment joins read the lookup (one row per distinct address): compute it once.
+    lookup = intel.address_intel(intel.distinct_alert_addresses(normalized), intel.intel_networks(feed)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     _write(enrich.enrich_with_lookup(normalized, lookup), f"{out_root}/enriched")
+    lookup.unpersist()
     enriched = spark.read.parquet(f"{out_root}/enriched")
 
     _write(triage.triage_rules(enriched, as_of, rank=True), f"{out_root}/triaged")

@@ -24,6 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session's parallelism
+    (a small table, or one stored as a single row group) over all cores
+    before CPU-heavy parsing. Large inputs already have many splits and are
+    returned unchanged; only the split count is looked at, no data."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
 

@@ -57,9 +57,10 @@ def alert_stream(spark: SparkSession, folder: str, max_files_per_trigger: int =
 def _score_batch(batch: DataFrame, feed: DataFrame, as_of):
     parsed = normalize.parse_records(batch, as_of)
     normalized = normalize.canonical_from_parsed(parsed)
-    lookup = intel.address_intel(intel.distinct_alert_addresses(normalized), intel.intel_networks(feed))
+    lookup = intel.address_intel(intel.record_addresses(normalize.conform_raw(batch)), intel.intel_networks(feed))
+    lookup = lookup.persist()
     enriched = enrich.enrich_with_lookup(normalized, lookup)
-    return parsed, enriched
+    return parsed, enriched, lookup
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -83,7 +84,7 @@ def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        parsed, enriched = _score_batch(batch, feed, as_of)
+        parsed, enriched, lookup = _score_batch(batch, feed, as_of)
         parsed = parsed.persist()
         _write_batch(normalize.rejects_from_parsed(parsed), f"{out_root}/rejects", batch_id)
         scored = triage.triage_rules(enriched, as_of, rank=False)
@@ -104,6 +105,7 @@ def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_
             batch_id,
         )
         parsed.unpersist()
+        lookup.unpersist()
 
     _run(alert_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(handle), f"{out_root}/_checkpoint")
 
@@ -130,9 +132,10 @@ def run_level_count_stream(spark: SparkSession, folder: str, out_root: str, as_o
     feed = read_table(spark, folder, "net_intel")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, enriched = _score_batch(batch, feed, as_of)
+        _, enriched, lookup = _score_batch(batch, feed, as_of)
         counts = triage.score_rules(enriched).groupBy("risk_level").agg(F.count(F.lit(1)).cast("long").alias("alerts"))
         _write_batch(counts, f"{out_root}/level_counts", batch_id)
+        lookup.unpersist()
 
     _run(alert_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(handle), f"{out_root}/_checkpoint")
 
@@ -151,9 +154,10 @@ def run_model_stream(spark: SparkSession, folder: str, out_root: str, model_path
     model = risk_model.load(model_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, enriched = _score_batch(batch, feed, as_of)
+        _, enriched, lookup = _score_batch(batch, feed, as_of)
         predictions = risk_model.predict(model, enriched).select("id", "predicted_level", "model_score")
         _write_batch(predictions, f"{out_root}/predictions", batch_id)
+        lookup.unpersist()
 
     _run(alert_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(handle), f"{out_root}/_checkpoint")
 
