@@ -98,7 +98,7 @@ def flatten_siem(items: DataFrame, as_of, keep: list[str] | None = None) -> Data
     return items.select(
         "page_id",
         "item_pos",
-        F.coalesce(F.col("item_id"), F.concat(F.lit("WAZUH-"), F.date_format(run_time, "yyyyMMddHHmmss"))).alias("id"),
+        F.coalesce(F.col("item_id"), F.concat(F.lit(rules.SIEM_ID_PREFIX), F.date_format(run_time, "yyyyMMddHHmmss"))).alias("id"),
         F.coalesce(parsing.parse_time_value(F.col("ts_text")), run_time).alias("timestamp"),
         F.coalesce(F.col("srcip"), unknown).alias("source_ip"),
         F.coalesce(F.col("dstip"), unknown).alias("destination_ip"),
@@ -145,7 +145,7 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
 def event_name(event_id: Column) -> Column:
     names = F.create_map(*[item for k, v in rules.ENDPOINT_EVENT_NAMES.items() for item in (F.lit(k), F.lit(v))])
     return F.coalesce(
-        F.try_element_at(names, event_id), F.concat(F.lit("Sysmon Event "), event_id.cast("string"))
+        F.try_element_at(names, event_id), F.concat(F.lit(rules.ENDPOINT_OTHER_EVENT_PREFIX), event_id.cast("string"))
     )
 
 
@@ -160,7 +160,7 @@ def flatten_endpoint(lines: DataFrame, as_of) -> DataFrame:
     data = F.col("_ev.EventData")
     return events.select(
         "line_id",
-        F.concat(F.lit("SYSMON-"), F.coalesce(F.col("_ev.RecordID"), unknown)).alias("id"),
+        F.concat(F.lit(rules.ENDPOINT_ID_PREFIX), F.coalesce(F.col("_ev.RecordID"), unknown)).alias("id"),
         F.coalesce(parsing.parse_time_value(F.col("_ev.TimeCreated")), run_time).alias("timestamp"),
         F.coalesce(data["SourceIp"], unknown).alias("source_ip"),
         F.coalesce(data["DestinationIp"], unknown).alias("destination_ip"),

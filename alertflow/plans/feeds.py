@@ -3,6 +3,7 @@ and triage of alerts from every source together."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +124,10 @@ def all_source_triage(spark, folder, as_of=RUN_AS_OF):
     """Rule-triage alerts from every source and count them by origin and level."""
     alerts = multi_source_alerts(spark, folder, as_of)
     feed = read_table(spark, folder, "net_intel")
-    lookup = intel.address_intel(intel.distinct_alert_addresses(alerts), intel.intel_networks(feed))
+    # Both enrichment joins read the lookup (one row per distinct address): compute it once.
+    lookup = intel.address_intel(intel.distinct_alert_addresses(alerts), intel.intel_networks(feed)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     enriched = enrich.enrich_with_lookup(alerts, lookup, extra_columns=["origin"])
     scored = triage.triage_rules(enriched, as_of, rank=False)
     return scored.groupBy("origin", "risk_level").agg(

@@ -135,7 +135,14 @@ CASE_SEVERITY = {"low": 1, "medium": 2, "high": 3, "critical": 4}
 CASE_TLP = 2
 OBSERVABLE_MESSAGE = "Automatically extracted from security alert"
 
-# Endpoint event names by event id; others are 'Sysmon Event <id>'.
+# Id prefixes of feed alerts: SIEM items without an id get the prefix plus the
+# run time as yyyyMMddHHmmss; endpoint events get the prefix plus their record id.
+SIEM_ID_PREFIX = "WAZUH-"
+ENDPOINT_ID_PREFIX = "SYSMON-"
+# Name of an endpoint event id without a name below: the prefix plus the id.
+ENDPOINT_OTHER_EVENT_PREFIX = "Sysmon Event "
+
+# Endpoint event names by event id.
 ENDPOINT_EVENT_NAMES = {
     1: "Process Creation",
     2: "File Creation Time Changed",

@@ -87,7 +87,8 @@ def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_
         parsed, enriched, lookup = _score_batch(batch, feed, as_of)
         parsed = parsed.persist()
         _write_batch(normalize.rejects_from_parsed(parsed), f"{out_root}/rejects", batch_id)
-        scored = triage.triage_rules(enriched, as_of, rank=False)
+        # Block decisions and outcomes both read the scored batch: score it once.
+        scored = triage.triage_rules(enriched, as_of, rank=False).persist()
         earlier_blocks = _earlier(session, f"{out_root}/blocklist_new", batch_id, block_schema).select(
             "ip", "alert_id", F.date_format("blocked_timestamp", "yyyy-MM-dd HH:mm:ss").alias("blocked_timestamp"),
             "rule", "reason",
@@ -105,6 +106,7 @@ def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_
             batch_id,
         )
         parsed.unpersist()
+        scored.unpersist()
         lookup.unpersist()
 
     _run(alert_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(handle), f"{out_root}/_checkpoint")
