@@ -19,6 +19,7 @@ per-file headers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -58,6 +59,9 @@ def read_json_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame,
         if _missing(error):
             return _empty_records(spark), _empty_failures(spark)
         raise
+    # Records and failures share one scan, and Spark only answers a query on
+    # the corrupt-record column from parsed (here: persisted) rows.
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     bad = F.col(_CORRUPT).isNotNull()
     records = raw.filter(~bad).select(*schemas.RAW_ALERT_FIELDS, "source_file")
     failures = raw.filter(bad).select("source_file", F.lit("not a valid JSON array").alias("reason")).distinct()

@@ -1,4 +1,5 @@
-"""Block decisions, outcomes, audit and blocklist merge on hand-built alerts."""
+"""Block decisions, outcomes, audit and blocklist merge on hand-built alerts
+(all ids and addresses are made up for the test)."""
 
 from __future__ import annotations
 
