@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from alertflow.operators import cases, enrich, feeds, intel, normalize, respond, triage
 from alertflow.operators import model as risk_model
-from alertflow.plans.alerts import RUN_AS_OF, use_utc
+from alertflow.plans.alerts import DEFAULT_RECIPIENTS, RUN_AS_OF, use_utc
 from alertflow.session import run_folder
 from alertflow.sources.tables import read_table, stream_table
 
@@ -71,11 +71,13 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_AS_OF,
-                     playbook: dict | None = None, max_files_per_trigger: int = 1) -> None:
+                     playbook: dict | None = None, max_files_per_trigger: int = 1,
+                     recipients=DEFAULT_RECIPIENTS) -> None:
     """Process alert_records as a stream into out_root until drained.
 
     Tables written per batch: rejects, processed, blocklist_new, audit,
-    run_stats (one row per batch, the batch id as run id).
+    alert_log, monitoring, outbox, tickets, quarantine and run_stats (one row
+    per batch, the batch id as run id).
     """
     use_utc(spark)
     feed = read_table(spark, folder, "net_intel")
@@ -97,7 +99,16 @@ def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_
         _write_batch(respond.block_decisions(scored, blocklist, as_of, playbook), f"{out_root}/blocklist_new", batch_id)
         _write_batch(respond.alert_outcomes(scored, blocklist, as_of, playbook, keep_columns=True), f"{out_root}/processed", batch_id)
         processed = session.read.parquet(f"{out_root}/processed").filter(F.col("batch_id") == batch_id).drop("batch_id")
-        _write_batch(respond.action_audit(processed, as_of), f"{out_root}/audit", batch_id)
+        response_tables = {
+            "audit": respond.action_audit(processed, as_of),
+            "alert_log": respond.alert_log_lines(processed, as_of, playbook),
+            "monitoring": respond.monitoring_queue(processed, as_of, playbook),
+            "outbox": respond.notification_outbox(processed, as_of, list(recipients), playbook),
+            "tickets": respond.incident_tickets(processed, as_of, playbook),
+            "quarantine": respond.quarantine_list(processed, as_of, playbook),
+        }
+        for name, table in response_tables.items():
+            _write_batch(table, f"{out_root}/{name}", batch_id)
         processed_rows = processed.count()
         _write_batch(
             session.createDataFrame([(str(batch_id), None, processed_rows, False)], RUN_STATS_SCHEMA)

@@ -63,3 +63,16 @@ def test_level_counts_and_cases_stream(spark, small_folder, scratch_dir):
     streamed = spark.read.parquet(f"{cases_root}/cases").select("case_id", "alert_id")
     batch = feeds.feed_case_run(spark, small_folder).select("case_id", "alert_id")
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_stream_writes_response_tables(spark, small_folder, scratch_dir):
+    out_root = os.path.join(scratch_dir, "responses")
+    jobs.run_alert_stream(spark, small_folder, out_root)
+    processed = spark.read.parquet(f"{out_root}/processed").count()
+    assert spark.read.parquet(f"{out_root}/alert_log").count() == processed
+    assert spark.read.parquet(f"{out_root}/monitoring").count() == processed
+    assert spark.read.parquet(f"{out_root}/tickets").count() == alerts.incident_tickets(spark, small_folder).count()
+    assert spark.read.parquet(f"{out_root}/outbox").count() == alerts.notification_outbox(spark, small_folder).count()
+    audit_before = spark.read.parquet(f"{out_root}/audit").count()
+    jobs.run_alert_stream(spark, small_folder, out_root)
+    assert spark.read.parquet(f"{out_root}/audit").count() == audit_before
