@@ -89,3 +89,20 @@ def test_playbook_skips_unknown_actions(spark):
     triaged = _triaged(spark, [("C1", "1.1.1.1", "Odd", 10.0, 3, T), ("C2", "1.1.1.1", "Low", 10.0, 3, T)])
     rows = respond.expand_playbook(triaged, {"Low": ("log", "page_someone", "monitor")}).orderBy("alert_id", "step").collect()
     assert [(r["alert_id"], r["step"], r["action"]) for r in rows] == [("C1", 1, "log"), ("C2", 1, "log"), ("C2", 3, "monitor")]
+
+
+def test_decisions_do_not_depend_on_partitioning(spark, small_folder):
+    from alertflow.plans import alerts as plan
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            stages = plan.AlertStages(spark, small_folder, "2025-07-01 00:00:00", records=plan.AlertStages(
+                spark, small_folder).records.repartition(int(partitions)))
+            rows = respond.block_decisions(stages.scored, stages.prior_blocks, AS_OF).collect()
+            results.append(sorted(tuple(r) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
