@@ -147,9 +147,9 @@ def normalize_alerts(records: DataFrame, as_of) -> DataFrame:
     return canonical_from_parsed(parse_records(records, as_of))
 
 
-def reject_alerts(records: DataFrame, as_of=None) -> DataFrame:
+def reject_alerts(records: DataFrame, as_of) -> DataFrame:
     """Records holding a present but unparseable time, port or byte count."""
-    return rejects_from_parsed(parse_records(records, as_of if as_of is not None else "1970-01-01"))
+    return rejects_from_parsed(parse_records(records, as_of))
 
 
 def event_time_texts(records: DataFrame, as_of) -> DataFrame:

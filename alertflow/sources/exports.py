@@ -19,7 +19,6 @@ per-file headers.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -36,7 +35,7 @@ def _empty_records(spark: SparkSession) -> DataFrame:
 
 
 def _empty_failures(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "source_file string, reason string")
+    return spark.createDataFrame([], "source_file string, reason string, readable_records bigint")
 
 
 def _missing(error: Exception) -> bool:
@@ -59,12 +58,17 @@ def read_json_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame,
         if _missing(error):
             return _empty_records(spark), _empty_failures(spark)
         raise
-    # Records and failures share one scan, and Spark only answers a query on
-    # the corrupt-record column from parsed (here: persisted) rows.
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     bad = F.col(_CORRUPT).isNotNull()
     records = raw.filter(~bad).select(*schemas.RAW_ALERT_FIELDS, "source_file")
-    failures = raw.filter(bad).select("source_file", F.lit("not a valid JSON array").alias("reason")).distinct()
+    # Failed files carry how many records were still readable from them; the
+    # count reads a real field, which Spark requires of any query on the
+    # corrupt-record column of a raw JSON scan.
+    failures = (
+        raw.groupBy("source_file")
+        .agg(F.max(bad).alias("_failed"), F.count(F.when(~bad, F.coalesce(F.col("id"), F.lit("")))).alias("readable_records"))
+        .filter(F.col("_failed"))
+        .select("source_file", F.lit("not a valid JSON array").alias("reason"), "readable_records")
+    )
     return records, failures
 
 
@@ -119,7 +123,8 @@ def read_csv_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
     records = data.select(*[field(name) for name in schemas.RAW_ALERT_FIELDS], "source_file")
     failures = headers.filter(~F.col("_usable")).select(
-        "source_file", F.lit("header names no known alert field").alias("reason")
+        "source_file", F.lit("header names no known alert field").alias("reason"),
+        F.lit(0).cast("long").alias("readable_records"),
     )
     return records, failures
 
