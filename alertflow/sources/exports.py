@@ -58,11 +58,12 @@ def read_json_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame,
         if _missing(error):
             return _empty_records(spark), _empty_failures(spark)
         raise
-    bad = F.col(_CORRUPT).isNotNull()
+    # A corrupt row keeps its text in the corrupt-record column and has every
+    # field null. Testing a field as well keeps a real column in every query,
+    # which Spark requires of queries on the corrupt-record column of a raw scan.
+    bad = F.col(_CORRUPT).isNotNull() & F.col("id").isNull()
     records = raw.filter(~bad).select(*schemas.RAW_ALERT_FIELDS, "source_file")
-    # Failed files carry how many records were still readable from them; the
-    # count reads a real field, which Spark requires of any query on the
-    # corrupt-record column of a raw JSON scan.
+    # Failed files carry how many records were still readable from them.
     failures = (
         raw.groupBy("source_file")
         .agg(F.max(bad).alias("_failed"), F.count(F.when(~bad, F.coalesce(F.col("id"), F.lit("")))).alias("readable_records"))
