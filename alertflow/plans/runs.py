@@ -3,7 +3,8 @@ stage and response table, then report the run.
 
 Layout under the output root (all Parquet unless noted):
 
-    normalized/, rejects/, enriched/, triaged/, processed/   stage tables of this run
+    records/rejected=false/, records/rejected=true/          normalized alerts and rejects (one parse)
+    enriched/, triaged/, processed/                          stage tables of this run
     audit/, alert_log/, monitoring/, outbox/, tickets/,
     quarantine/, blocklist/                                   append-only, partitioned by run_id
     exports/run=<run time>/                                   processed alerts as headed CSV
@@ -133,10 +134,14 @@ def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarant
     prior_blocks = read_table(spark, folder, "prior_blocks")
     tag = F.lit(run_id).alias("run_id")
 
-    parsed = normalize.parse_records(records, as_of)
-    _write(normalize.rejects_from_parsed(parsed), f"{out_root}/rejects")
-    _write(normalize.canonical_from_parsed(parsed), f"{out_root}/normalized")
-    normalized = spark.read.parquet(f"{out_root}/normalized")
+    # One parse, one write: clean and rejected records land in the two
+    # partitions of one table, and each stage reads only its partition.
+    parsed = normalize.parse_records(records, as_of).withColumn("rejected", F.col("reject_reason").isNotNull())
+    _write(parsed, f"{out_root}/records", partition="rejected")
+    stored = spark.read.parquet(f"{out_root}/records")
+    rejected = F.col("rejected").cast("boolean")
+    normalized = normalize.canonical_from_parsed(stored.filter(~rejected))
+    rejects = normalize.rejects_from_parsed(stored.filter(rejected))
 
     # Both enrichment joins read the lookup (one row per distinct address): compute it once.
     lookup = intel.address_intel(intel.distinct_alert_addresses(normalized), intel.intel_networks(feed)).persist(
@@ -167,7 +172,7 @@ def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarant
 
     export_csv(processed, f"{out_root}/exports/run={_run_time_text(as_of)}")
 
-    summary = _summary(records, spark.read.parquet(f"{out_root}/rejects"), processed,
+    summary = _summary(records, rejects, processed,
                        spark.read.parquet(f"{out_root}/blocklist").filter(F.col("run_id") == run_id))
     _write(summary.select("*", tag), f"{out_root}/summary", mode="append", partition="run_id")
     return spark.read.parquet(f"{out_root}/summary").filter(F.col("run_id") == run_id).drop("run_id")
