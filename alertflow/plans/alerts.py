@@ -35,7 +35,8 @@ class AlertStages:
     """Lazily built stage tables of one alert run over a folder.
 
     Stage plans are reused by later jobs of the same session on the same
-    folder and run time (only the plans: no data is cached).
+    folder and run time. The only data kept is the address lookup (one row
+    per distinct address), which both enrichment joins read.
     """
 
     _plans: dict = {}
