@@ -35,8 +35,10 @@ def split_rows(triaged: DataFrame, seed: int = SPLIT_SEED, test_share: float = T
     floor(share x m) positions of each label are the test rows. The outcome
     depends only on the seed and the rows, not on partitioning or order.
     """
+    # A seeded 64-bit hash of the whole row: equal rows hash equally, and a
+    # collision only changes the order among rows, never a label's test count.
     hashed = triaged.withColumn("label", F.col("risk_level")).withColumn(
-        "_h", F.sha2(F.concat(F.lit(f"{seed}:"), F.to_json(F.struct(*[F.col(c) for c in triaged.columns]))), 256)
+        "_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in triaged.columns])
     )
     positioned = rank_by(hashed, [F.col("label").asc(), F.col("_h").asc()], "_position", ["label", "_h"], ties=False)
     counts = positioned.groupBy("label").agg(F.count(F.lit(1)).alias("_m"))
