@@ -37,4 +37,5 @@ ORACLE_SQL = {
     "technique_tags": _with_canonical(load("technique_tag_lists")),
     "alert_timeline": _with_canonical(load("alert_timeline_positions")),
     "siem_high_level_alerts": load("siem_high_level_items"),
+    "endpoint_risk_score": load("endpoint_event_scores"),
 }
