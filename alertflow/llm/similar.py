@@ -13,8 +13,9 @@ runs is at least ``threshold`` percent; a group is everything that links reach.
 3. The remaining pairs are compared on their whole sets.
 
 A large group of near copies would still give every pair. So each set first meets
-a few partners from its columns; sets that link share a label, and the product
-then leaves out pairs with equal labels, which cannot change a group. Every other
+a few partners from its columns, in several turns; sets that link share a label,
+and the product then leaves out pairs with equal labels, which cannot change a
+group. Every other
 pair is compared, so no link between groups is lost.
 
 Results for unusual input: a null or blank text has no n-grams and links with
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertflow.llm import lookups as lk
@@ -37,7 +38,7 @@ from alertflow.llm.text import mix, slices, split_words, window_hashes
 
 SHINGLE = 5
 THRESHOLD = 75
-PARTNERS = 6
+TURNS, PARTNERS = 4, 4
 _DROP = 2  # the first exchange only selects candidates, so six bytes of each hash are enough
 
 
@@ -152,24 +153,42 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _sizes_fit(threshold: int):
+def _may_link(pairs: DataFrame, rows: DataFrame, threshold: int) -> DataFrame:
+    """The pairs whose sizes allow a link, given how many of their columns are equal."""
+    side = lambda x: rows.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}"))
+    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(overlap >= _least_columns("n_a", "n_b", threshold)).select("a", "b")
+
+
+def _least_columns(x: str, y: str, threshold: int) -> Column:
+    """How many columns two linking sets of these sizes have in common at least."""
+    overlap = F.ceil(threshold * (F.col(x) + F.col(y)) / (100 + threshold))
+    unused = F.greatest(*[F.ceil(threshold * F.col(n) / 100) - 1 for n in (x, y)])
+    return overlap - unused
+
+
+def _sizes_fit(threshold: int) -> Column:
     return (100 * F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b"))
 
 
-def _some_partners(columns: DataFrame, threshold: int) -> DataFrame:
-    """For each set, a few others that share a column with it."""
-    meeting = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "set_id"), "set_id")
-    own = Window.partitionBy("set_id").orderBy(F.xxhash64("gram"), "gram")
-    met = (columns.select("gram", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.first("set_id").over(meeting).alias("a"),
-                          F.first("n").over(meeting).alias("n_a"), "set_id")
-           .filter("a != b").filter(_sizes_fit(threshold)).withColumn("turn", F.row_number().over(own)).filter(F.col("turn") <= PARTNERS))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _labelled(columns: DataFrame, links: DataFrame) -> DataFrame:
+    labels = components(links)
+    return columns.join(labels, columns["set_id"] == labels["node"], "left").select(
+        "gram", "set_id", "n", F.coalesce("root", "set_id").alias("label"))
+
 
+def _some_partners(known: DataFrame, turn: int, threshold: int) -> DataFrame:
+    """For each set, a few others with another label that share a column with it; twice as many each turn."""
+    meeting = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "set_id", F.lit(turn)), "set_id")
+    own = Window.partitionBy("set_id").orderBy(F.xxhash64("gram", F.lit(turn)), "gram")
+    met = (known.withColumn("first", F.first(F.struct("set_id", "n", "label")).over(meeting)).filter("label != first.label")
+           .withColumns({"n_a": F.col("first.n"), "n_b": F.col("n")}).filter(_sizes_fit(threshold))
+           .withColumn("place", F.row_number().over(own)).filter(F.col("place") <= PARTNERS << turn))
+    return met.select(F.least("set_id", "first.set_id").alias("a"), F.greatest("set_id", "first.set_id").alias("b")).distinct()
 
-def _other_pairs(columns: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
+
+def _other_pairs(known: DataFrame, threshold: int) -> DataFrame:
     """All pairs with different labels whose sizes and overlap in columns allow a link."""
-    known = columns.join(labels, columns["set_id"] == labels["node"], "left").select(
-        "gram", "set_id", "n", F.coalesce("root", "set_id").alias("label"))
     # In a column, the rows of the most frequent label need not meet each other.
     most = (known.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("gram").agg(F.max_by("label", F.struct("rows", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
@@ -180,10 +199,8 @@ def _other_pairs(columns: DataFrame, labels: DataFrame, threshold: int) -> DataF
     pairs = few.join(rest, (few["gram"] == rest["gram"]) & (F.col("label_x") != F.col("label_y"))
                      & ((F.col("label_y") == F.col("most")) | (F.col("x") < F.col("y")))
                      & (100 * F.least("n_x", "n_y") >= threshold * F.greatest("n_x", "n_y")))
-    least_overlap = F.ceil(threshold * (F.col("n_x") + F.col("n_y")) / (100 + threshold))
-    beyond = F.greatest(*[F.ceil(threshold * F.col(n) / 100) - 1 for n in ("n_x", "n_y")])  # columns of a row that were not used
     return (pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("overlap"), F.first(least_overlap - beyond).alias("needed"))
+            .agg(F.count(F.lit(1)).alias("overlap"), F.first(_least_columns("n_x", "n_y", threshold)).alias("needed"))
             .filter("overlap >= needed").select("a", "b"))
 
 
@@ -201,8 +218,13 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHIN
                  .join(first, "mark").select("set_id", "n", "common"), "gram-sets")
     columns = sets.mapInArrow(_columns(threshold), f"gram long, set_id {kind}, n long")
     columns = saved(columns.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("_rows > 1").drop("_rows"), "gram-columns")
-    links = saved(_compared(_some_partners(columns, threshold), sets, threshold), "set-links")
-    more = _compared(_other_pairs(columns, components(links), threshold), sets, threshold)
+    rows = saved(columns.groupBy("set_id", "n").agg(F.collect_list("gram").alias("grams")), "gram-rows")
+    known, links = columns.withColumn("label", F.col("set_id")), None
+    for turn in range(TURNS):
+        new = _compared(_may_link(_some_partners(known, turn, threshold), rows, threshold), sets, threshold)
+        links = saved(links.unionByName(new) if links else new, "set-links")
+        known = saved(_labelled(columns, links), "labelled-columns")
+    more = _compared(_other_pairs(known, threshold), sets, threshold)
     roots = components(links.unionByName(more))
     named = first.join(roots, first["set_id"] == roots["node"], "left").select("mark", F.coalesce("root", "set_id").alias("root"))
     return profiles.join(named, "mark", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
