@@ -174,7 +174,8 @@ def token_counts(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         tokens = lengths[at].astype(np.int64) if len(lengths) else np.zeros(len(keys), np.int64)
         rest = ~hit
         if rest.any():
-            tokens[rest] = cache.length[cache.find(words, keys[rest], sample[rest])]
+            at = cache.find(words, keys[rest], sample[rest])
+            tokens[rest] = cache.length[at]
         return _per_text(words, tokens[place])
 
     def count(batches):
