@@ -28,11 +28,11 @@ from alertflow import rules
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
-IPV4_PATTERN = rf"^{_IPV4}$"
+IPV4_PATTERN = rf"^{_IPV4}\z"
 _HEX4 = "[0-9A-Fa-f]{1,4}"
-_IPV6_FULL = rf"^({_HEX4}:){{7}}{_HEX4}$"
-_IPV6_COMPRESSED = rf"^(({_HEX4}:){{0,6}}{_HEX4})?::(({_HEX4}:){{0,6}}{_HEX4})?$"
-_IPV4_TAIL = rf"^([0-9A-Fa-f:]*:)({_IPV4})$"
+_IPV6_FULL = rf"^({_HEX4}:){{7}}{_HEX4}\z"
+_IPV6_COMPRESSED = rf"^(({_HEX4}:){{0,6}}{_HEX4})?::(({_HEX4}:){{0,6}}{_HEX4})?\z"
+_IPV4_TAIL = rf"^([0-9A-Fa-f:]*:)({_IPV4})\z"
 
 MAPPED_PREFIX_HEX = "00000000000000000000ffff"
 

@@ -20,15 +20,15 @@ BLANK_PATTERN = r"^\s*$"
 # yyyy-MM-dd, 'T' or one space, HH:mm:ss, optional fraction, optional zone.
 ISO_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(?:\.([0-9]+))?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(?:\.([0-9]+))?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 # MM/dd/yyyy HH:mm, read as UTC.
-US_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+US_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 # Optional sign, digits, optional fraction (after trimming blanks).
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -55,7 +55,7 @@ def canonical_time_text(text: Column) -> Column:
     """
     rest = F.substring(text, 20, 1 << 20)
     frac = F.rpad(F.substring(F.regexp_extract(rest, r"^\.([0-9]+)", 1), 1, 6), 6, "0")
-    zone = F.regexp_extract(rest, r"(Z|[+-][0-9]{2}:?[0-9]{2})$", 1)
+    zone = F.regexp_extract(rest, r"(Z|[+-][0-9]{2}:?[0-9]{2})\z", 1)
     iso_text = F.concat(
         F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), frac, _zone(zone)
     )

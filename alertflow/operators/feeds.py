@@ -56,7 +56,7 @@ def scan_siem_pages(pages: DataFrame) -> DataFrame:
         F.col("item.timestamp").alias("ts_text"),
         F.col("item.rule.id").alias("rule_id"),
         F.col("item.rule.description").alias("rule_description"),
-        F.when(level_text.rlike("^[0-9]{1,9}$"), level_text.cast("int")).alias("rule_level"),
+        F.when(level_text.rlike(r"^[0-9]+\z"), level_text.try_cast("int")).alias("rule_level"),
         F.col("item.rule.mitre").alias("mitre"),
         F.col("item.agent.name").alias("agent_name"),
         F.col("item.data.srcip").alias("srcip"),
@@ -137,7 +137,7 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(parsing.is_blank(F.col("line")), F.lit(UNREADABLE_BLANK))
         .when(F.col("_ev").isNull() | F.col(f"_ev.{_CORRUPT}").isNotNull(), F.lit(UNREADABLE_NOT_JSON))
-        .when(~F.coalesce(event_id.rlike("^-?[0-9]{1,9}$"), F.lit(False)), F.lit(UNREADABLE_NO_EVENT_ID))
+        .when(~F.coalesce(event_id.try_cast("int").isNotNull() & event_id.rlike(r"^-?[0-9]+\z"), F.lit(False)), F.lit(UNREADABLE_NO_EVENT_ID))
     )
     return parsed.withColumn("_reason", reason)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from alertflow import rules
 from alertflow.functions import net
 
-_CIDR_PATTERN = r"^([^/]+)/([0-9]{1,3})$"
+_CIDR_PATTERN = r"^([^/]+)/([0-9]{1,3})\z"
 
 
 def _cidr_keys(cidrs: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _cidr_keys(cidrs: DataFrame) -> DataFrame:
     staged = net.classify_addresses(staged, "_addr", keep_hex=True)
     staged = net.with_ipv6_text(staged, "v6hex", "_v6text")
     max_len = F.when(F.col("version") == 4, 32).when(F.col("version") == 6, 128)
-    host_bits_clear = F.substring(F.col("ip_bits"), F.col("_len") + 1, 128).rlike("^0*$")
+    host_bits_clear = F.substring(F.col("ip_bits"), F.col("_len") + 1, 128).rlike(r"^0*\z")
     staged = staged.withColumn(
         "usable",
         F.coalesce(F.col("version").isNotNull() & F.col("_len").between(0, max_len) & host_bits_clear, F.lit(False)),

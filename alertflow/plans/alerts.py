@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from alertflow.functions import net
 from alertflow.operators import enrich, intel, metrics, normalize, respond, triage
-from alertflow.sources.tables import read_table, spread
+from alertflow.sources.tables import read_table, spread, table_state
 
 # Default run time of the registered jobs (just after the alert span ends).
 RUN_AS_OF = "2025-07-01 00:00:00"
@@ -35,7 +35,7 @@ class AlertStages:
     """Lazily built stage tables of one alert run over a folder.
 
     Stage plans are reused by later jobs of the same session on the same
-    folder and run time. The only data kept is the address lookup (one row
+    folder and run time while the folder's files stay as they are. The only data kept is the address lookup (one row
     per distinct address), which both enrichment joins read.
     """
 
@@ -45,7 +45,7 @@ class AlertStages:
                 records: DataFrame | None = None):
         if records is not None or playbook is not None:
             return super().__new__(cls)
-        key = (spark.sparkContext.applicationId, id(spark), folder, str(as_of))
+        key = (spark.sparkContext.applicationId, id(spark), folder, str(as_of), table_state(spark, folder))
         if key not in cls._plans:
             cls._plans[key] = super().__new__(cls)
         return cls._plans[key]

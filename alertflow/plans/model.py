@@ -19,6 +19,7 @@ from alertflow.operators import triage
 from alertflow.operators.ordering import rank_by
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages
 from alertflow.session import run_folder
+from alertflow.sources.tables import table_state
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -64,7 +65,7 @@ def _label_window():
 def trained_model(spark: SparkSession, folder: str, as_of=RUN_AS_OF) -> dict:
     """Train (once per session) and save the model; returns its path and
     the split and timing figures."""
-    key = (folder, str(as_of), spark.sparkContext.applicationId)
+    key = (folder, str(as_of), spark.sparkContext.applicationId, table_state(spark, folder))
     if key in _trained:
         return _trained[key]
     stages = AlertStages(spark, folder, as_of)

@@ -1,12 +1,13 @@
 """The batch alert job: ingest, enrich, rule-triage and respond, writing every
 stage and response table, then report the run.
 
-Layout under the output root (all Parquet unless noted):
+Layout under the output root (all Parquet unless noted); each table has one
+run_id=<run>/ partition per run:
 
-    records/rejected=false/, records/rejected=true/          normalized alerts and rejects (one parse)
-    enriched/, triaged/, processed/                          stage tables of this run
+    records/                                                  normalized alerts and rejects (one parse)
+    enriched/, triaged/, processed/                           stage tables
     audit/, alert_log/, monitoring/, outbox/, tickets/,
-    quarantine/, blocklist/                                   append-only, partitioned by run_id
+    quarantine/, blocklist/, summary/                         response tables and the run's summary
     exports/run=<run time>/                                   processed alerts as headed CSV
     run_stats/                                                one row per run
 
@@ -18,7 +19,6 @@ partitions; a failed run never touches earlier runs' files.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +28,27 @@ from alertflow.operators import enrich, intel, normalize, respond, triage
 from alertflow.operators.normalize import as_timestamp
 from alertflow.plans.alerts import DEFAULT_RECIPIENTS, RUN_AS_OF, AlertStages, use_utc
 from alertflow.session import run_folder
-from alertflow.sources.tables import read_table, spread
+from alertflow.sources.tables import is_directory, read_table, spread
 
 RUN_STATS_SCHEMA = "run_id string, run_time timestamp, alerts_processed bigint, failed boolean"
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite", partition: str | None = None) -> None:
-    writer = df.write.mode(mode)
+def _write(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write one run's part of a table and read it back with its columns, which
+    also works when it has no rows."""
+    writer = df.write.mode("overwrite")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _earlier_blocks(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """Blocks of the runs before this one, as rows of the blocklist they started from."""
+    schema = "ip string, alert_id string, blocked_timestamp timestamp, rule string, reason string, run_id string"
+    blocks = spark.read.schema(schema).parquet(path) if is_directory(spark, path) else spark.createDataFrame([], schema)
+    return blocks.filter(F.col("run_id") < run_id).select(
+        "ip", "alert_id", F.date_format("blocked_timestamp", "yyyy-MM-dd HH:mm:ss").alias("blocked_timestamp"), "rule", "reason")
 
 
 def _run_time_text(as_of) -> str:
@@ -65,7 +76,7 @@ def export_csv(processed: DataFrame, folder: str) -> None:
         "action_status",
     )
     (
-        rendered.write.mode("errorifexists")
+        rendered.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -109,9 +120,14 @@ def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
 def run_alert_batch(spark: SparkSession, folder: str, out_root: str, as_of=RUN_AS_OF,
                     playbook: dict | None = None, recipients=DEFAULT_RECIPIENTS,
                     quarantine_levels=()) -> DataFrame:
-    """Run the whole batch job over one folder of tables; returns the summary row."""
+    """Run the whole batch job over one folder of tables; returns the summary row.
+
+    A run is named by its run time. Running it again, after a failure for
+    example, replaces its own rows and no others, and blocks of earlier runs in
+    the same output folder are honoured.
+    """
     use_utc(spark)
-    run_id = uuid.uuid4().hex[:12]
+    run_id = f"run-{_run_time_text(as_of)}"
     run_time = as_timestamp(as_of)
     stats_path = f"{out_root}/run_stats"
     try:
@@ -131,14 +147,15 @@ def run_alert_batch(spark: SparkSession, folder: str, out_root: str, as_of=RUN_A
 def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarantine_levels) -> DataFrame:
     records = spread(read_table(spark, folder, "alert_records"))
     feed = read_table(spark, folder, "net_intel")
-    prior_blocks = read_table(spark, folder, "prior_blocks")
-    tag = F.lit(run_id).alias("run_id")
+    prior_blocks = read_table(spark, folder, "prior_blocks").unionByName(_earlier_blocks(spark, f"{out_root}/blocklist", run_id))
+
+    def part(name: str) -> str:
+        return f"{out_root}/{name}/run_id={run_id}"
 
     # One parse, one write: clean and rejected records land in the two
     # partitions of one table, and each stage reads only its partition.
     parsed = normalize.parse_records(records, as_of).withColumn("rejected", F.col("reject_reason").isNotNull())
-    _write(parsed, f"{out_root}/records", partition="rejected")
-    stored = spark.read.parquet(f"{out_root}/records")
+    stored = _write(parsed, part("records"), partition="rejected")
     rejected = F.col("rejected").cast("boolean")
     normalized = normalize.canonical_from_parsed(stored.filter(~rejected))
     rejects = normalize.rejects_from_parsed(stored.filter(rejected))
@@ -147,18 +164,14 @@ def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarant
     lookup = intel.address_intel(intel.distinct_alert_addresses(normalized), intel.intel_networks(feed)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    _write(enrich.enrich_with_lookup(normalized, lookup), f"{out_root}/enriched")
+    enriched = _write(enrich.enrich_with_lookup(normalized, lookup), part("enriched"))
     lookup.unpersist()
-    enriched = spark.read.parquet(f"{out_root}/enriched")
-
-    _write(triage.triage_rules(enriched, as_of, rank=True), f"{out_root}/triaged")
-    triaged = spark.read.parquet(f"{out_root}/triaged")
+    triaged = _write(triage.triage_rules(enriched, as_of, rank=True), part("triaged"))
 
     book = respond.playbook_with_quarantine(quarantine_levels, playbook) if quarantine_levels else playbook
-    _write(respond.alert_outcomes(triaged, prior_blocks, as_of, book, keep_columns=True), f"{out_root}/processed")
-    processed = spark.read.parquet(f"{out_root}/processed")
+    processed = _write(respond.alert_outcomes(triaged, prior_blocks, as_of, book, keep_columns=True), part("processed"))
 
-    appends = {
+    responses = {
         "audit": respond.action_audit(processed, as_of),
         "alert_log": respond.alert_log_lines(triaged, as_of, book),
         "monitoring": respond.monitoring_queue(triaged, as_of, book),
@@ -167,15 +180,11 @@ def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarant
         "quarantine": respond.quarantine_list(triaged, as_of, book),
         "blocklist": respond.block_decisions(triaged, prior_blocks, as_of, book),
     }
-    for name, table in appends.items():
-        _write(table.select("*", tag), f"{out_root}/{name}", mode="append", partition="run_id")
+    written = {name: _write(table, part(name)) for name, table in responses.items()}
 
     export_csv(processed, f"{out_root}/exports/run={_run_time_text(as_of)}")
 
-    summary = _summary(records, rejects, processed,
-                       spark.read.parquet(f"{out_root}/blocklist").filter(F.col("run_id") == run_id))
-    _write(summary.select("*", tag), f"{out_root}/summary", mode="append", partition="run_id")
-    return spark.read.parquet(f"{out_root}/summary").filter(F.col("run_id") == run_id).drop("run_id")
+    return _write(_summary(records, rejects, processed, written["blocklist"]), part("summary"))
 
 
 def _summary(records: DataFrame, rejects: DataFrame, processed: DataFrame, new_blocks: DataFrame) -> DataFrame:

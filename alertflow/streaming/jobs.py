@@ -29,13 +29,9 @@ RUN_STATS_SCHEMA = "run_id string, run_time timestamp, alerts_processed bigint,
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write one batch's partition. An empty batch still leaves a file with
+    the columns, so the table can be read before any batch has rows."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
