@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from alertflow.llm.storage import saved
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
     """Smallest reachable node of every node that has an edge: columns node and root.
 
     ``edges`` has the columns a and b. Each round ties every node's larger
     neighbours, then its smaller ones, to the smallest node it knows, which
     takes a number of rounds that grows with the logarithm of the longest path.
+    With ``rounds``, it stops after so many, and a root is the smallest node known
+    by then: nodes with equal roots are connected, but not all that are have equal ones.
     """
     links = saved(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    done = 0
+    while done != rounds and (rounds or not _all_tied_to_roots(links)):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = saved(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+        done += 1
+    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+
+
+def _all_tied_to_roots(links: DataFrame) -> bool:
+    """Whether each node has one link to a smaller node, which has none itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    open_nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).filter("up > 1 or up = 1 and least = 0")
+    return open_nodes.agg(F.count(F.lit(1))).first()[0] == 0

@@ -38,7 +38,7 @@ from alertflow.llm.text import mix, slices, split_words, window_hashes
 
 SHINGLE = 5
 THRESHOLD = 75
-TURNS, PARTNERS = 4, 4
+TURNS, PARTNERS = 3, 4
 _DROP = 2  # the first exchange only selects candidates, so six bytes of each hash are enough
 
 
@@ -172,18 +172,18 @@ def _sizes_fit(threshold: int) -> Column:
 
 
 def _labelled(columns: DataFrame, links: DataFrame) -> DataFrame:
-    labels = components(links)
+    labels = components(links, rounds=2)
     return columns.join(labels, columns["set_id"] == labels["node"], "left").select(
         "gram", "set_id", "n", F.coalesce("root", "set_id").alias("label"))
 
 
 def _some_partners(known: DataFrame, turn: int, threshold: int) -> DataFrame:
-    """For each set, a few others with another label that share a column with it; twice as many each turn."""
+    """For each set, a few others with another label that share a column with it; four times as many each turn."""
     meeting = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "set_id", F.lit(turn)), "set_id")
     own = Window.partitionBy("set_id").orderBy(F.xxhash64("gram", F.lit(turn)), "gram")
     met = (known.withColumn("first", F.first(F.struct("set_id", "n", "label")).over(meeting)).filter("label != first.label")
            .withColumns({"n_a": F.col("first.n"), "n_b": F.col("n")}).filter(_sizes_fit(threshold))
-           .withColumn("place", F.row_number().over(own)).filter(F.col("place") <= PARTNERS << turn))
+           .withColumn("place", F.row_number().over(own)).filter(F.col("place") <= PARTNERS * 4**turn))
     return met.select(F.least("set_id", "first.set_id").alias("a"), F.greatest("set_id", "first.set_id").alias("b")).distinct()
 
 
