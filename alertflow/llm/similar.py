@@ -8,8 +8,8 @@ runs is at least ``threshold`` percent; a group is everything that links reach.
    cannot link and leaves here; equal sets become one.
 2. The rest forms a sparse matrix of sets by n-grams. Rare n-grams come first,
    and only as many columns of a row are used as a linking pair must share one
-   of. Multiplying by column gives each pair's overlap so far, and pairs whose
-   sizes could not reach the threshold with it are discarded.
+   of. Multiplying by column gives the pairs and their overlap; those whose
+   sizes rule out a link, given the overlap and what may follow, are discarded.
 3. The remaining pairs are compared on their whole sets.
 
 A large group of near copies would still give every pair. So each set first meets
@@ -122,19 +122,21 @@ def _profiles(size: int, threshold: int):
 
 
 def _columns(threshold: int):
-    """The n-grams of each set of which a linking partner must have one."""
+    """The n-grams of each set of which a linking partner must have one, each with how many of the set's start there."""
     def columns(batches):
         for batch in batches:
-            grams, owner, sizes = [np.zeros(0, np.int64)], [], []
+            grams, owner, onward = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int64)]
             for size, common in zip(batch.column("n").to_pylist(), batch.column("common").to_pylist()):
                 common = np.frombuffer(common, np.int64)
                 used = size - -(-threshold * size // 100) + 1 - (size - len(common))
                 grams.append(common[:used])
+                onward.append(len(common) - np.arange(used))
                 owner.append(used)
             owner = np.repeat(np.arange(batch.num_rows), owner)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams)), batch.column("set_id").take(pa.array(owner)), batch.column("n").take(pa.array(owner))],
-                names=["gram", "set_id", "n"])
+                [pa.array(np.concatenate(grams)), batch.column("set_id").take(pa.array(owner)), batch.column("n").take(pa.array(owner)),
+                 pa.array(np.concatenate(onward))],
+                names=["gram", "set_id", "n", "onward"])
     return columns
 
 
@@ -162,9 +164,13 @@ def _may_link(pairs: DataFrame, rows: DataFrame, threshold: int) -> DataFrame:
 
 def _least_columns(x: str, y: str, threshold: int) -> Column:
     """How many columns two linking sets of these sizes have in common at least."""
-    overlap = F.ceil(threshold * (F.col(x) + F.col(y)) / (100 + threshold))
     unused = F.greatest(*[F.ceil(threshold * F.col(n) / 100) - 1 for n in (x, y)])
-    return overlap - unused
+    return _least_overlap(x, y, threshold) - unused
+
+
+def _least_overlap(x: str, y: str, threshold: int) -> Column:
+    """How many n-grams two linking sets of these sizes have in common at least."""
+    return F.ceil(threshold * (F.col(x) + F.col(y)) / (100 + threshold))
 
 
 def _sizes_fit(threshold: int) -> Column:
@@ -174,7 +180,7 @@ def _sizes_fit(threshold: int) -> Column:
 def _labelled(columns: DataFrame, links: DataFrame) -> DataFrame:
     labels = components(links, rounds=2)
     return columns.join(labels, columns["set_id"] == labels["node"], "left").select(
-        "gram", "set_id", "n", F.coalesce("root", "set_id").alias("label"))
+        "gram", "set_id", "n", "onward", F.coalesce("root", "set_id").alias("label"))
 
 
 def _some_partners(known: DataFrame, turn: int, threshold: int) -> DataFrame:
@@ -188,20 +194,19 @@ def _some_partners(known: DataFrame, turn: int, threshold: int) -> DataFrame:
 
 
 def _other_pairs(known: DataFrame, threshold: int) -> DataFrame:
-    """All pairs with different labels whose sizes and overlap in columns allow a link."""
+    """All pairs with different labels that can link, by what the sets have from their first common column on."""
     # In a column, the rows of the most frequent label need not meet each other.
     most = (known.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("gram").agg(F.max_by("label", F.struct("rows", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
             .filter("labels > 1").drop("labels"))
     mixed = known.join(most, "gram")
-    few = mixed.filter("label != most").select("gram", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"), "most")
-    rest = mixed.select("gram", F.col("set_id").alias("y"), F.col("n").alias("n_y"), F.col("label").alias("label_y"))
+    side = lambda x: [F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "onward", "label"))]
+    few, rest = mixed.filter("label != most").select("gram", "most", *side("x")), mixed.select("gram", *side("y"))
+    # All that two sets share lies at or after their first common column, so a linking pair meets there.
     pairs = few.join(rest, (few["gram"] == rest["gram"]) & (F.col("label_x") != F.col("label_y"))
                      & ((F.col("label_y") == F.col("most")) | (F.col("x") < F.col("y")))
-                     & (100 * F.least("n_x", "n_y") >= threshold * F.greatest("n_x", "n_y")))
-    return (pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("overlap"), F.first(_least_columns("n_x", "n_y", threshold)).alias("needed"))
-            .filter("overlap >= needed").select("a", "b"))
+                     & (F.least("onward_x", "onward_y") >= _least_overlap("n_x", "n_y", threshold)))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHINGLE) -> DataFrame:
@@ -216,7 +221,7 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHIN
     first = profiles.filter("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("set_id"))
     sets = saved(profiles.filter("common is not null").groupBy("mark").agg(F.first("n_shingles").alias("n"), F.first("common").alias("common"))
                  .join(first, "mark").select("set_id", "n", "common"), "gram-sets")
-    columns = sets.mapInArrow(_columns(threshold), f"gram long, set_id {kind}, n long")
+    columns = sets.mapInArrow(_columns(threshold), f"gram long, set_id {kind}, n long, onward long")
     columns = saved(columns.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("_rows > 1").drop("_rows"), "gram-columns")
     rows = saved(columns.groupBy("set_id", "n").agg(F.collect_list("gram").alias("grams")), "gram-rows")
     known, links = columns.withColumn("label", F.col("set_id")), None
@@ -224,7 +229,8 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHIN
         new = _compared(_may_link(_some_partners(known, turn, threshold), rows, threshold), sets, threshold)
         links = saved(links.unionByName(new) if links else new, "set-links")
         known = saved(_labelled(columns, links), "labelled-columns")
-    more = _compared(_other_pairs(known, threshold), sets, threshold)
+    others = saved(_other_pairs(known, threshold), "other-pairs")
+    more = _compared(_may_link(others, rows, threshold), sets, threshold)
     roots = components(links.unionByName(more))
     named = first.join(roots, first["set_id"] == roots["node"], "left").select("mark", F.coalesce("root", "set_id").alias("root"))
     return profiles.join(named, "mark", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
