@@ -5,7 +5,9 @@ return raw alert records for normalize.parse_records, plus a table of files
 that could not be read, so one bad file never stops a job.
 
 JSON: each file holds one array of alert objects. Keys outside the 20 known
-field names are ignored; a file that is not valid JSON yields no rows.
+field names are ignored. A file that is not a JSON array yields no rows; an
+element that is not an object is left out and its file reported, while the
+other elements are read.
 
 CSV: files carry a header line, and different exporters order the columns
 differently. Spark's CSV reader takes the header of one file and aligns all
@@ -14,21 +16,17 @@ is aligned by its own header: multi-line CSV files are not split, rows of a
 file keep their order within its task, and the file's first row (smallest
 row id) is its header. Each value is then picked by the position of its
 field name in that header - all as column expressions and one join of the
-per-file headers.
+per-file headers. A header is one line of any number of names; of a repeated
+name the first column counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from alertflow import schemas
 
-_CORRUPT = "_corrupt_record"
-# Generic positional columns for header-less CSV reading.
-MAX_CSV_COLUMNS = 32
-
 
 def _empty_records(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.RAW_ALERT_SCHEMA).withColumn("source_file", F.lit(None).cast("string"))
@@ -44,42 +42,47 @@ def _missing(error: Exception) -> bool:
 
 def read_json_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(records, failed_files) for a folder of JSON array files."""
-    schema = StructType(schemas.RAW_ALERT_SCHEMA.fields + [StructField(_CORRUPT, StringType())])
     try:
-        raw = (
-            spark.read.schema(schema)
-            .option("multiLine", True)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", _CORRUPT)
-            .json(folder)
-            .withColumn("source_file", F.input_file_name())
-        )
+        files = spark.read.text(folder, wholetext=True)
     except Exception as error:
         if _missing(error):
             return _empty_records(spark), _empty_failures(spark)
         raise
-    # A corrupt row keeps its text in the corrupt-record column and has every
-    # field null. Testing a field as well keeps a real column in every query,
-    # which Spark requires of queries on the corrupt-record column of a raw scan.
-    bad = F.col(_CORRUPT).isNotNull() & F.col("id").isNull()
-    records = raw.filter(~bad).select(*schemas.RAW_ALERT_FIELDS, "source_file")
-    # Failed files carry how many records were still readable from them.
+    is_array = F.col("value").rlike(r"\A\s*\[") & F.col("value").rlike(r"\]\s*\z")
+    arrays = files.select(F.input_file_name().alias("source_file"), F.when(is_array, F.from_json("value", "array<string>")).alias("_elements"))
+    is_object = lambda text: F.coalesce(text.startswith("{"), F.lit(False))
+    records = (
+        arrays.select("source_file", F.explode(F.filter("_elements", is_object)).alias("_text"))
+        .select(F.from_json("_text", schemas.RAW_ALERT_SCHEMA).alias("_alert"), "source_file")
+        .select(*[F.col("_alert")[name].alias(name) for name in schemas.RAW_ALERT_FIELDS], "source_file")
+    )
+    # Reported files carry how many records were still readable from them.
+    readable = F.when(F.col("_elements").isNull(), 0).otherwise(F.size(F.filter("_elements", is_object)))
     failures = (
-        raw.groupBy("source_file")
-        .agg(F.max(bad).alias("_failed"), F.count(F.when(~bad, F.coalesce(F.col("id"), F.lit("")))).alias("readable_records"))
-        .filter(F.col("_failed"))
-        .select("source_file", F.lit("not a valid JSON array").alias("reason"), "readable_records")
+        arrays.select("source_file", F.size("_elements").alias("_count"), F.col("_elements").isNull().alias("_failed"),
+                      readable.cast("long").alias("readable_records"))
+        .filter(F.col("_failed") | (F.col("readable_records") < F.col("_count")))
+        .select("source_file", F.when(F.col("_failed"), "not a valid JSON array").otherwise("holds elements that are not objects").alias("reason"),
+                "readable_records")
     )
     return records, failures
 
 
+def _header_width(spark: SparkSession, folder: str) -> int:
+    """The number of columns in the widest header of the folder's CSV files."""
+    lines = spark.read.text(folder).filter(F.trim("value") != "").select(
+        F.input_file_name().alias("source_file"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("_place"),
+        (F.length("value") - F.length(F.replace("value", F.lit(","))) + 1).alias("_width"))
+    return lines.groupBy("source_file").agg(F.min_by("_width", "_place").alias("_width")).agg(F.max("_width")).first()[0] or 1
+
+
 def read_csv_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(records, failed_files) for a folder of headed CSV files, each aligned
     by its own header. An empty cell or empty string is absent (null)."""
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_CSV_COLUMNS))
     try:
+        width = _header_width(spark, folder)
         raw = (
-            spark.read.schema(schema)
+            spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
             .option("header", False)
             .option("multiLine", True)
             .option("quote", '"')
@@ -96,30 +99,19 @@ def read_csv_alert_files(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     rows = raw.select(
         F.input_file_name().alias("source_file"),
         F.monotonically_increasing_id().alias("_row"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]).alias("_values"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_values"),
     )
     headers = rows.groupBy("source_file").agg(
         F.min("_row").alias("_header_row"), F.min_by("_values", "_row").alias("_header")
     )
     known = F.array(*[F.lit(name) for name in schemas.RAW_ALERT_FIELDS])
-    # Field name -> position, computed once per file from its header.
-    headers = headers.withColumn(
-        "_usable", F.size(F.array_intersect(F.col("_header"), known)) > 0
-    ).withColumn(
-        "_positions",
-        F.map_from_entries(
-            F.filter(
-                F.arrays_zip(F.col("_header").alias("name"), F.sequence(F.lit(0), F.lit(MAX_CSV_COLUMNS - 1)).alias("pos")),
-                lambda e: e["name"].isin(*schemas.RAW_ALERT_FIELDS),
-            )
-        ),
-    )
+    headers = headers.withColumn("_usable", F.size(F.array_intersect(F.col("_header"), known)) > 0)
     data = rows.join(headers, "source_file").filter(
         (F.col("_row") != F.col("_header_row")) & F.col("_usable")
     )
 
     def field(name: str):
-        value = F.get(F.col("_values"), F.try_element_at(F.col("_positions"), F.lit(name)))
+        value = F.get(F.col("_values"), F.array_position("_header", name) - 1)
         return F.when(value != "", value).alias(name)
 
     records = data.select(*[field(name) for name in schemas.RAW_ALERT_FIELDS], "source_file")

@@ -74,3 +74,34 @@ def test_csv_files_align_by_their_own_header(spark, scratch_dir):
         assert row["raw_id"] == "A-1"
         assert row["description"] == 'quote " comma , newline\nend'
         assert row["source_ip"] == "10.0.0.1" and row["event_type"] == "Port Scan" and row["source_port"] == 80
+
+
+def test_json_files_that_are_no_array_or_hold_other_elements(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "json-odd")
+    os.makedirs(folder)
+    # Made-up file contents for the test.
+    texts = {
+        "object.json": '{"id": "X-1"}', "after.json": '[{"id": "X-2"}] and more', "mixed.json": '[{"id": "A-1"}, 7, null, {"id": "A-2"}]',
+        "empty.json": "[]", "blank.json": " [ {\"id\": \"A-3\"} ]\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    records, failures = read_json_alert_files(spark, folder)
+    assert sorted(r["id"] for r in records.collect()) == ["A-1", "A-2", "A-3"]
+    found = {os.path.basename(r["source_file"]): r["readable_records"] for r in failures.collect()}
+    assert found == {"object.json": 0, "after.json": 0, "mixed.json": 2}
+
+
+def test_wide_csv_files_and_repeated_header_names(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "csv-odd")
+    os.makedirs(folder)
+    # Made-up file contents for the test.
+    wide = [f"extra{i}" for i in range(40)]
+    with open(os.path.join(folder, "wide.csv"), "w", encoding="utf-8") as handle:
+        handle.write(",".join(["id", *wide, "severity"]) + "\n" + ",".join(["A-1", *wide, "High"]) + "\n")
+    with open(os.path.join(folder, "twice.csv"), "w", encoding="utf-8") as handle:
+        handle.write("id,severity,id\nA-2,Low,other\n")
+    records, failures = read_csv_alert_files(spark, folder)
+    assert sorted((r["id"], r["severity"]) for r in records.collect()) == [("A-1", "High"), ("A-2", "Low")]
+    assert failures.count() == 0
