@@ -25,16 +25,17 @@ from alertflow import rules
 from alertflow.functions import net
 
 _CIDR_PATTERN = r"^([^/]+)/([0-9]{1,3})\z"
+NO_LENGTH = "no length"
 
 
 def _cidr_keys(cidrs: DataFrame) -> DataFrame:
     """Parse distinct trimmed CIDR texts (column _cidr) into match keys.
 
-    Output per _cidr: usable, version, prefix_len, network, prefix_bits. The
-    keys are read back through an aggregation, which keeps later filters from
+    Output per _cidr: usable, reason (why it is not usable), version,
+    prefix_len, network, prefix_bits. The keys are read back through an aggregation, which keeps later filters from
     being rewritten into the parsing expressions.
     """
-    staged = cidrs.withColumn("_addr", F.regexp_extract(F.col("_cidr"), _CIDR_PATTERN, 1)).withColumn(
+    staged = cidrs.withColumn("_addr", F.substring_index(F.col("_cidr"), "/", 1)).withColumn(
         "_len", F.when(F.col("_cidr").rlike(_CIDR_PATTERN), F.regexp_extract(F.col("_cidr"), _CIDR_PATTERN, 2).cast("int"))
     )
     staged = net.classify_addresses(staged, "_addr", keep_hex=True)
@@ -45,16 +46,23 @@ def _cidr_keys(cidrs: DataFrame) -> DataFrame:
         "usable",
         F.coalesce(F.col("version").isNotNull() & F.col("_len").between(0, max_len) & host_bits_clear, F.lit(False)),
     )
+    reason = (
+        F.when(~F.col("_cidr").contains("/"), F.lit(NO_LENGTH))
+        .when(F.col("version").isNull(), F.lit("bad address"))
+        .when(~F.coalesce(F.col("_len").between(0, max_len), F.lit(False)), F.lit("bad length"))
+        .otherwise(F.lit("host bits set"))
+    )
     address_text = F.when(F.col("version") == 4, F.col("_addr")).otherwise(F.col("_v6text"))
     keyed = staged.select(
         "_cidr",
         "usable",
+        F.when(~F.col("usable"), reason).alias("reason"),
         F.when(F.col("usable"), F.col("version")).alias("version"),
         F.when(F.col("usable"), F.col("_len")).alias("prefix_len"),
         F.when(F.col("usable"), F.concat(address_text, F.lit("/"), F.col("_len").cast("string"))).alias("network"),
         F.when(F.col("usable"), F.substring(F.col("ip_bits"), 1, F.col("_len"))).alias("prefix_bits"),
     )
-    outputs = ["usable", "version", "prefix_len", "network", "prefix_bits"]
+    outputs = ["usable", "reason", "version", "prefix_len", "network", "prefix_bits"]
     return keyed.groupBy("_cidr").agg(*[F.max(c).alias(c) for c in outputs])
 
 
@@ -106,8 +114,34 @@ def clean_intel_feed(feed: DataFrame) -> DataFrame:
 
 
 def malformed_intel_rows(feed: DataFrame) -> DataFrame:
-    """Feed rows dropped because their CIDR is malformed."""
-    return _feed_keys(feed).filter(~F.col("usable")).select(*feed.columns)
+    """Feed rows that the cleaned feed leaves out because their CIDR is malformed,
+    with the reason. Repeated rows stay; an absent CIDR has no length."""
+    rows = _feed_keys(feed).filter(~F.col("usable"))
+    return rows.select("cidr", F.coalesce("reason", F.lit(NO_LENGTH)).alias("reason"), "org", "updated_at")
+
+
+def uncovered_addresses(alerts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Public alert addresses that no feed network covers, with the number of
+    alerts carrying each as source, as destination and on either side.
+
+    `lookup` is address_intel over the alerts' addresses. Counts are summed
+    on the map side first, so an address in many alerts is no burden.
+    """
+    def carried(column: str, source: int, destination: int):
+        return F.struct(F.col(column).alias("address"), F.lit(source).alias("source"), F.lit(destination).alias("destination"))
+
+    sides = F.when(F.col("source_ip") == F.col("destination_ip"), F.array(carried("source_ip", 1, 1))).otherwise(
+        F.array(carried("source_ip", 1, 0), carried("destination_ip", 0, 1))
+    )
+    counts = alerts.select(F.inline(sides)).groupBy("address").agg(
+        F.sum("source").alias("source_alerts"),
+        F.sum("destination").alias("destination_alerts"),
+        F.count(F.lit(1)).alias("alerts"),
+    )
+    missed = lookup.filter(
+        F.col("version").isNotNull() & ~F.col("is_private") & ~F.col("allowlisted") & F.col("matched_network").isNull()
+    )
+    return missed.select("address", F.col("version").cast("int").alias("version")).join(counts, "address")
 
 
 def distinct_alert_addresses(alerts: DataFrame) -> DataFrame:

@@ -80,39 +80,11 @@ def _column_name(sort_order: Column) -> str:
 def top_k_with_ties(df: DataFrame, order: list[Column], key_columns: list[str], k: int, name: str) -> DataFrame:
     """Rows ranked at most k in the ordering (ties at the cut kept), with rank.
 
-    A distributed top-k (each partition keeps its best k, then they merge)
-    finds the k-th row; every row not after it in the ordering is selected,
-    and ranks are computed over that bounded set only.
+    Spark keeps the best k of each task before it ranks what is left, in one
+    pass over the input. It does so up to a threshold set in the session;
+    beyond it, the distributed rank is used, with the same result.
     """
-    if k <= 0:
-        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
-    cut_rows = df.select(*key_columns).orderBy(*order).limit(k).collect()
-    if not cut_rows:
-        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
-    last = cut_rows[-1]
-    # "not after the cut row": lexicographic comparison on the ordering.
-    not_after = _lexicographic_le(order, key_columns, last)
-    selected = df.filter(not_after)
-    window = Window.orderBy(*order)
-    return selected.withColumn(name, F.rank().over(window).cast("long"))
-
-
-def _lexicographic_le(order: list[Column], key_columns: list[str], row) -> Column:
-    """Condition: the row's keys come no later than `row` in the ordering."""
-    cond = F.lit(True)
-    for sort_order, key in reversed(list(zip(order, key_columns))):
-        value = row[key]
-        descending = " DESC" in str(sort_order)
-        col = F.col(key)
-        if value is None:
-            # Nulls sort first ascending and last descending (Spark defaults).
-            before = F.lit(False) if not descending else col.isNotNull()
-            equal = col.isNull()
-        else:
-            lit = F.lit(value)
-            before = (col > lit) if descending else (col < lit)
-            if not descending:
-                before = before | col.isNull()
-            equal = col == lit
-        cond = F.coalesce(before, F.lit(False)) | (F.coalesce(equal, F.lit(False)) & cond)
-    return cond
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")):
+        return rank_by(df, order, name, key_columns).filter(F.col(name) <= k)
+    ranked = df.withColumn(name, F.rank().over(Window.orderBy(*order))).filter(F.col(name) <= k)
+    return ranked.withColumn(name, F.col(name).cast("long"))

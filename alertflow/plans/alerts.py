@@ -210,6 +210,19 @@ def intel_feed_clean(spark, folder):
     return intel.clean_intel_feed(read_table(spark, folder, "net_intel"))
 
 
+def intel_feed_rejects(spark, folder):
+    """Malformed rows of the ownership and reputation feed, with the reason."""
+    use_utc(spark)
+    return intel.malformed_intel_rows(read_table(spark, folder, "net_intel"))
+
+
+def enrichment_misses(spark, folder, as_of=RUN_AS_OF):
+    """Public alert addresses that no feed network covers; as sources they earn
+    risk points for their unknown country."""
+    stages = AlertStages(spark, folder, as_of)
+    return intel.uncovered_addresses(stages.normalized, stages.lookup)
+
+
 def ip_ownership_lookup(spark, folder, as_of=RUN_AS_OF):
     return AlertStages(spark, folder, as_of).lookup.select("address", "org", "country", "asn", "network")
 

@@ -42,7 +42,30 @@ def test_clean_feed(spark):
     }
     assert clean["94.102.0.0/16"]["org"] == "Org F"
     assert clean["93.184.33.7/32"]["abuse_score"] == 100
-    assert intel.malformed_intel_rows(spark.createDataFrame(FEED, SCHEMA)).count() == 5
+
+
+def test_malformed_rows_have_reasons(spark):
+    # Made-up malformed networks, on top of those of the shared feed.
+    more = [(c, "Org", None, None, None, None, T0) for c in ("45.33.0.0/40", "45.33.0.0/x", "45.33.0.0/", "/16", None, "n/a")]
+    got = sorted((r["cidr"] or "", r["reason"]) for r in intel.malformed_intel_rows(spark.createDataFrame(FEED + more, SCHEMA)).collect())
+    assert got == sorted([
+        ("1.2.3.4/24", "host bits set"), ("185.220.0.0", "no length"), ("300.1.0.0/16", "bad address"),
+        ("2a0b:12345::/32", "bad address"), ("n/a", "bad address"), ("n/a", "bad address"), ("45.33.0.0/40", "bad length"),
+        ("45.33.0.0/x", "bad length"), ("45.33.0.0/", "bad length"), ("/16", "bad address"), ("", "no length"),
+    ])
+
+
+def test_uncovered_addresses(spark):
+    pairs = [
+        ("151.101.1.1", "151.101.1.1"), ("151.101.1.1", "10.0.0.1"), ("185.220.1.2", "151.101.1.1"), ("8.8.8.8", "unknown"),
+        ("::ffff:93.184.1.1", "2a0b:4d07::1"), ("2001:4860::1", "93.184.33.7"), ("2001:4860:0::1", ""),
+    ]
+    alerts = spark.createDataFrame(pairs, "source_ip string, destination_ip string")
+    lookup = intel.alert_address_intel(alerts, spark.createDataFrame(FEED, SCHEMA))
+    got = {r["address"]: tuple(r)[1:] for r in intel.uncovered_addresses(alerts, lookup).collect()}
+    private_mapped = ipaddress.ip_address("::ffff:93.184.1.1").is_private
+    want = {"151.101.1.1": (4, 2, 2, 3), "2001:4860::1": (6, 1, 0, 1), "2001:4860:0::1": (6, 1, 0, 1)}
+    assert got == want | ({} if private_mapped else {"::ffff:93.184.1.1": (6, 1, 0, 1)})
 
 
 def _brute(address, networks):

@@ -45,12 +45,18 @@ def test_top_k_keeps_ties_at_cut(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "p int, s double, t int, id string")
     ranks = _brute_rank(rows)
-    for k in (1, 5, 61, 100):
+    for k in (0, 1, 5, 61, 100, 1001):
         got = sorted((r["p"], r["s"], r["t"], r["id"], r["rank"]) for r in top_k_with_ties(df, _order(), ["p", "s", "t", "id"], k, "rank").collect())
         want = sorted((*r, rk) for r, rk in zip(rows, ranks) if rk <= k)
         assert got == want
 
 
+def test_top_k_is_cut_in_each_task(spark):
+    df = spark.createDataFrame(_rows(), "p int, s double, t int, id string")
+    plan = top_k_with_ties(df, _order(), ["p", "s", "t", "id"], 100, "rank")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
+
+
 def test_rank_of_empty_input(spark):
     df = spark.createDataFrame([], "p int, s double, t int, id string")
     assert rank_by(df, _order(), "rank").count() == 0
