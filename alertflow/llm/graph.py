@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from alertflow.llm.storage import saved
 
 
-def components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
-    """Smallest reachable node of every node that has an edge: columns node and root.
-
-    ``edges`` has the columns a and b. Each round ties every node's larger
-    neighbours, then its smaller ones, to the smallest node it knows, which
-    takes a number of rounds that grows with the logarithm of the longest path.
-    With ``rounds``, it stops after so many, and a root is the smallest node known
-    by then: nodes with equal roots are connected, but not all that are have equal ones.
+def components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable node of every node that has an edge (columns a and b): columns node and root."""
+    return least_known(shortened(edges))
+
+
+def least_known(links: DataFrame) -> DataFrame:
+    """The smallest node that each node has a link to: columns node and root."""
+    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+
+
+def shortened(edges: DataFrame, rounds: int | None = None) -> DataFrame:
+    """Links that connect the same nodes by shorter paths, each from a node (a) to a smaller one (b).
+
+    Each round ties every node's larger neighbours, then its smaller ones, to the
+    smallest node it knows. All nodes are tied to the smallest they can reach after a
+    number of rounds that grows with the logarithm of the longest path. With
+    ``rounds``, it stops after so many; more edges can then be added, and the
+    work goes on from the shorter paths.
     """
     links = saved(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     done = 0
@@ -27,7 +37,7 @@ def components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
         smaller = larger.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = saved(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         done += 1
-    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    return links
 
 
 def _all_tied_to_roots(links: DataFrame) -> bool:

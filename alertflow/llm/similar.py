@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertflow.llm import lookups as lk
-from alertflow.llm.graph import components
+from alertflow.llm.graph import components, least_known, shortened
 from alertflow.llm.storage import saved
 from alertflow.llm.text import mix, slices, split_words, window_hashes
 
@@ -178,7 +178,7 @@ def _sizes_fit(threshold: int) -> Column:
 
 
 def _labelled(columns: DataFrame, links: DataFrame) -> DataFrame:
-    labels = components(links, rounds=2)
+    labels = least_known(links)
     return columns.join(labels, columns["set_id"] == labels["node"], "left").select(
         "gram", "set_id", "n", "onward", F.coalesce("root", "set_id").alias("label"))
 
@@ -227,7 +227,7 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHIN
     known, links = columns.withColumn("label", F.col("set_id")), None
     for turn in range(TURNS):
         new = _compared(_may_link(_some_partners(known, turn, threshold), rows, threshold), sets, threshold)
-        links = saved(links.unionByName(new) if links else new, "set-links")
+        links = shortened(links.unionByName(new) if links else new, rounds=2)
         known = saved(_labelled(columns, links), "labelled-columns")
     others = saved(_other_pairs(known, threshold), "other-pairs")
     more = _compared(_may_link(others, rows, threshold), sets, threshold)
