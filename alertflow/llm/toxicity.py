@@ -8,12 +8,13 @@ scoring runs in the tasks on every whole text. Words that the sample lacks have
 zero embedding, so they do not sway a score.
 
 A score of 0.5 separates the classes overall. Scores are not equally sharp in
-every language, so the fit also sets one threshold for each language, from sample
-rows kept out of the training.
+every language, so each language has its own threshold. All labelled texts that the
+network was not trained on decide it: they are scored in the tasks and counted by
+language, score and label.
 
 Results for unusual input: null and empty texts get the score of a text without
 known words; labels that are null are ignored; a language without labelled rows
-uses 0.5; without labels of both classes every score is the share of toxic
+or without texts of both classes outside the training uses 0.5; without labels of both classes every score is the share of toxic
 labels; an empty table gives an empty result.
 """
 
@@ -23,13 +24,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertflow.llm.text import slices, split_words
 
 BUCKETS = 1 << 18
 SAMPLE_PER_CLASS = 2500
+SCORE_BINS = 1 << 12
 _WIDTHS = (1, 2, 3)
 _SIZE, _FILTERS = 6, 4
 _GAP = max(_WIDTHS) - 1  # empty words after each text, so that no window holds two texts
@@ -133,22 +135,35 @@ class ToxicityModel:
                 self.embedding[0] = 0
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray, weight: float) -> float:
-    """The threshold with the best F1 measure; the one nearest to 0.5 among equals.
+def _best_thresholds(scored: DataFrame) -> dict[str, float]:
+    """For each language the threshold with the best F1 measure; the one nearest to 0.5 among equals.
 
-    ``weight`` is how many texts of the corpus a text that is not toxic stands for, per toxic one.
+    ``scored`` has the columns lang, toxicity, toxic and trained. Texts that the network was
+    trained on only tell how many texts of each class the others stand for.
     """
-    values = np.unique(np.concatenate([scores, [0.0, 1.0]]))
-    options = np.unique(np.concatenate([(values[1:] + values[:-1]) / 2, [0.5]]))
-    hits = np.array([((scores >= t) & (labels == 1)).sum() for t in options])
-    false = weight * np.array([((scores >= t) & (labels == 0)).sum() for t in options])
-    f1 = 2 * hits / (hits + false + (labels == 1).sum())
-    best = options[f1 >= f1.max() - 1e-12]
-    return float(best[np.argmin(np.abs(best - 0.5))])
+    number = lambda toxic, rows: F.count_if((F.col("toxic") == toxic) & rows)
+    unseen = ~F.col("trained")
+    bins = (scored.filter("lang is not null").groupBy("lang", F.floor(F.col("toxicity") * SCORE_BINS).alias("bin"))
+            .agg(number(1, unseen).alias("hits"), number(0, unseen).alias("wrong"),
+                 number(1, F.lit(True)).alias("toxic"), number(0, F.lit(True)).alias("clean")))
+    whole = Window.partitionBy("lang")
+    down = whole.orderBy(F.desc("bin"))
+    total = lambda name: F.sum(name).over(whole)
+    # How many texts a text that is not toxic stands for, per toxic one; null without texts of both classes.
+    weight = total("clean") * total("hits") / F.nullif(total("wrong") * total("toxic"), F.lit(0))
+    bins = bins.select("lang", "bin", "hits", "wrong", weight.alias("weight")).filter("weight > 0 and hits + wrong > 0")
+    hits = F.sum("hits").over(down)
+    f1 = 2 * hits / (hits + F.col("weight") * F.sum("wrong").over(down) + total("hits"))
+    # Every threshold between this bin and the next lower one that has texts separates them equally.
+    low, high = (F.coalesce(F.lead("bin").over(down) + 1, F.lit(0)) / SCORE_BINS), F.col("bin") / SCORE_BINS
+    threshold = F.when(F.lit(0.5).between(low, high), 0.5).otherwise((low + high) / 2)
+    options = bins.select("lang", F.round(f1, 12).alias("f1"), threshold.alias("threshold"))
+    best = options.groupBy("lang").agg(F.max_by("threshold", F.struct("f1", -F.abs(F.col("threshold") - 0.5))).alias("threshold"))
+    return {r["lang"]: r["threshold"] for r in best.collect()}
 
 
 def train(docs: DataFrame, labels: DataFrame, learned: Column | None = None, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit a model on at most ``per_class`` toxic and twice as many other labelled texts.
+    """Fit a model on at most ``per_class`` toxic and twice as many other labelled texts, and thresholds on all the rest.
 
     ``learned`` limits which labels may be used; it sees the column doc_id.
     """
@@ -170,14 +185,15 @@ def train(docs: DataFrame, labels: DataFrame, learned: Column | None = None, per
         for batch in slices(batches):
             buckets, first = _buckets(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.string()), batch.column("toxic").cast(pa.int32()), batch.column("lang"),
-                 pa.array([buckets[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], names=["id", "toxic", "lang", "words"])
+                [batch.column("doc_id").cast(pa.string()), batch.column("toxic").cast(pa.int32()),
+                 pa.array([buckets[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], names=["id", "toxic", "words"])
 
     language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    texts = docs.select("doc_id", "text", language.alias("lang")).join(F.broadcast(sample), "doc_id")
-    rows = texts.mapInArrow(hashed, "id string, toxic int, lang string, words binary").toArrow().sort_by([("id", "ascending")])
+    texts = docs.select("doc_id", "text", language.alias("lang"))
+    chosen = texts.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = chosen.mapInArrow(hashed, "id string, toxic int, words binary").toArrow().sort_by([("id", "ascending")])
     words = [np.frombuffer(x, np.int32) for x in rows.column("words").to_pylist()]
-    toxic, langs = np.asarray(rows.column("toxic")).astype(np.float64), np.array(rows.column("lang").to_pylist(), dtype=object)
+    toxic = np.asarray(rows.column("toxic")).astype(np.float64)
     kept_out = np.arange(len(words)) % 5 == 0
     if not 0 < toxic[~kept_out].mean() < 1:
         kept_out[:] = False
@@ -185,11 +201,11 @@ def train(docs: DataFrame, labels: DataFrame, learned: Column | None = None, per
     # The sample holds more toxic texts than the corpus; move the scores back to the corpus's share.
     share = toxic[~kept_out].mean()
     model.bias += float(odds - np.log(share / (1 - share)))
-    scores = np.array([model.score(w, np.array([0, len(w)]))[0] for w in words])
-    for lang in {x for x in langs if x is not None}:
-        rows_of = kept_out & (langs == lang)
-        if 0 < toxic[rows_of].sum() < rows_of.sum():
-            model.thresholds[lang] = _best_threshold(scores[rows_of], toxic[rows_of], share / (1 - share) * (1 - prior) / prior)
+    trained = docs.sparkSession.createDataFrame([(i,) for i in set(rows.column("id").filter(pa.array(~kept_out)).to_pylist())], "id string")
+    # Texts are scored where they lie, so that only ids, languages and scores meet the labels.
+    scored = (score_texts(texts, model).select("doc_id", "lang", "toxicity").join(labels, "doc_id")
+              .join(F.broadcast(trained), F.col("doc_id").cast("string") == F.col("id"), "left"))
+    model.thresholds = _best_thresholds(scored.select("lang", "toxicity", "toxic", F.col("id").isNotNull().alias("trained")))
     return model
 
 
@@ -209,10 +225,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def language_threshold(model: ToxicityModel, lang: Column) -> Column:
     """The threshold for a language, 0.5 for one without its own."""
-    choice = F.lit(0.5)
-    for name, threshold in model.thresholds.items():
-        choice = F.when(lang == name, F.lit(threshold)).otherwise(choice)
-    return choice
+    return F.coalesce(*[F.when(lang == name, F.lit(threshold)) for name, threshold in model.thresholds.items()], F.lit(0.5))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -37,6 +38,34 @@ def test_toxic_words_are_learned(spark):
     assert kept.columns == docs.columns and kept.count() == 482
 
 
+def test_all_labels_outside_the_training_set_the_thresholds(spark):
+    # Made-up texts; "vile" stands for a toxic word. One text in 40 is in the rare language.
+    rows = [(i, f"plain words {i % 7}" + " vile" * (i % 3 == 0), "rare" if i % 40 == 0 else "en") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(2400)], "doc_id long, toxic int")
+    assert toxicity.train(docs, labels, per_class=30).thresholds.keys() == {"en", "rare"}
+
+
+def test_thresholds_equal_a_search_over_all_scores(spark):
+    rng = random.Random(3)
+    rows = []
+    for lang, shift in (("a", 0.0), ("b", 0.3)):
+        for _ in range(400):
+            toxic = int(rng.random() < 0.2)
+            rows.append((lang, min(1.0, max(0.0, rng.gauss(0.3 + 0.3 * toxic + shift, 0.12))), toxic, False))
+    rows += [("a", 0.9, 0, True), ("one class", 0.7, 1, False), (None, 0.2, 1, False)]
+    got = toxicity._best_thresholds(spark.createDataFrame(rows, "lang string, toxicity double, toxic int, trained boolean"))
+    assert got.keys() == {"a", "b"}
+    for lang, threshold in got.items():
+        known = [(s, t) for name, s, t, trained in rows if name == lang and not trained]
+
+        def f1(at):
+            hits = sum(t for s, t in known if s >= at)
+            return 2 * hits / (sum(s >= at for s, _ in known) + sum(t for _, t in known))
+
+        assert f1(threshold) >= max(f1(s) for s, _ in known) - 0.01
+
+
 def test_labels_of_one_class_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
