@@ -4,7 +4,7 @@ Every window of a document that is as long as a benchmark item could hold it.
 Where to look is settled first: a window that is similar enough has a run of at
 least ``STEP`` five-word shingles of the item, so every third shingle of a
 document is looked up among the items', and each hit says where its window would
-begin. These windows and the items get SimHash fingerprints. A fingerprint is cut
+begin. Items with fewer shingles than that are looked up at every position. These windows and the items get SimHash fingerprints. A fingerprint is cut
 into one block more than the allowed radius, so that two fingerprints within the
 radius agree in one block at least; blocks are joined, distances checked, and the
 weighted similarity of the shingles decides (a shingle weighs as much as it
@@ -81,9 +81,14 @@ def leaked_items(docs: DataFrame, items: DataFrame, radius: int = RADIUS, simila
                  F.size(w).alias("length"), g.alias("grams"), _fingerprint(g).alias("mark")))))).alias("item")))
     index = known.select("item_id", "item.length", F.posexplode("item.grams").alias("item_at", "gram"))
     texts = written(docs.select("doc_id", "text"))
-    runs = texts.select("doc_id", F.explode(_let(_words(F.col("text")), lambda w: _shingles(w, STEP))).alias("run"))
-    places = (runs.select("doc_id", F.col("run.at").alias("at"), F.col("run.gram").alias("gram")).join(index, "gram")
-              .select("doc_id", "item_id", "length", F.greatest(F.col("at") - F.col("item_at"), F.lit(1)).alias("start")).distinct())
+
+    def looked_up(some: DataFrame, step: int) -> DataFrame:
+        runs = texts.select("doc_id", F.explode(_let(_words(F.col("text")), lambda w: _shingles(w, step))).alias("run"))
+        return (runs.select("doc_id", F.col("run.at").alias("at"), F.col("run.gram").alias("gram")).join(some, "gram")
+                .select("doc_id", "item_id", "length", F.greatest(F.col("at") - F.col("item_at"), F.lit(1)).alias("start")))
+
+    short = F.col("length") < SHINGLE + STEP - 1
+    places = looked_up(index.filter(~short), STEP).unionByName(looked_up(index.filter(short), 1)).distinct()
     found = places.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "length", "start")).alias("places"))
     cut = _let(_words(F.col("text")), lambda w: F.transform("places", lambda p: _let(
         _hashes(F.slice(w, p["start"], p["length"])), lambda g: F.struct(

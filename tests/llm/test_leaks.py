@@ -48,6 +48,13 @@ def test_items_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {i for i, _ in want} | {-1, -2}
 
 
+def test_short_items_are_found_at_every_position(spark):
+    items = [(5, "one two three four five"), (6, "six seven eight nine ten eleven")]
+    docs = [(10 * i + before, "x " * before + text + " y z") for i, text in items for before in range(3)]
+    found = leaks.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.word) for r in found.collect()} == {(10 * i + at, i, at) for i, _ in items for at in range(3)}
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], f"{k} long, text string") for k in ("doc_id", "item_id"))
     assert leaks.leaked_items(docs, items).count() == 0
