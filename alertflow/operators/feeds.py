@@ -1,9 +1,10 @@
 """SIEM API pages and endpoint event lines: unwrap, flatten, score, conform.
 
 Both feeds arrive as JSON text inside table rows. They are parsed with declared
-schemas in a single from_json pass; a `_corrupt_record` field marks text that
+schemas, the outer object first; a `_corrupt_record` field marks text that
 is not a JSON object, so bad pages and lines are counted or set apart instead
-of failing the job.
+of failing the job. Items and their blocks are then parsed by themselves: a
+block of another type has null fields and takes nothing else with it.
 """
 
 from __future__ import annotations
@@ -40,27 +41,32 @@ def scan_siem_pages(pages: DataFrame) -> DataFrame:
     Columns: page_id, item_pos (0-based), item_id, ts_text, rule_id,
     rule_description, rule_level, mitre (compact JSON text), agent_name,
     srcip, dstip, full_log. A level given as digits (number or quoted) is that
-    number; anything else is null.
+    number; anything else is null. An item that is no object has null fields.
     """
     # A conditional explode rather than a filter: a filter on the parsed
     # column would be pushed below the projection and parse every body twice.
     items = _parsed_pages(pages).select(
         "page_id",
         F.posexplode(F.when(_page_ok(F.col("_doc")), F.col("_doc.data.affected_items"))).alias("item_pos", "item"),
+    ).withColumn("item", F.from_json("item", schemas.SIEM_ITEM_SCHEMA)).select(
+        "page_id", "item_pos", "item",
+        F.from_json("item.rule", schemas.SIEM_RULE_SCHEMA).alias("rule"),
+        F.from_json("item.agent", schemas.SIEM_AGENT_SCHEMA).alias("agent"),
+        F.from_json("item.data", schemas.SIEM_DATA_SCHEMA).alias("data"),
     )
-    level_text = F.col("item.rule.level")
+    level_text = F.col("rule.level")
     return items.select(
         "page_id",
         F.col("item_pos").cast("int").alias("item_pos"),
         F.col("item.id").alias("item_id"),
         F.col("item.timestamp").alias("ts_text"),
-        F.col("item.rule.id").alias("rule_id"),
-        F.col("item.rule.description").alias("rule_description"),
+        F.col("rule.id").alias("rule_id"),
+        F.col("rule.description").alias("rule_description"),
         F.when(level_text.rlike(r"^[0-9]+\z"), level_text.try_cast("int")).alias("rule_level"),
-        F.col("item.rule.mitre").alias("mitre"),
-        F.col("item.agent.name").alias("agent_name"),
-        F.col("item.data.srcip").alias("srcip"),
-        F.col("item.data.dstip").alias("dstip"),
+        F.col("rule.mitre").alias("mitre"),
+        F.col("agent.name").alias("agent_name"),
+        F.col("data.srcip").alias("srcip"),
+        F.col("data.dstip").alias("dstip"),
         F.col("item.full_log").alias("full_log"),
     )
 
@@ -156,8 +162,8 @@ def flatten_endpoint(lines: DataFrame, as_of) -> DataFrame:
     unknown = F.lit("unknown")
     events = _parsed_lines(lines).select(
         "line_id", "line", F.explode(F.when(F.col("_reason").isNull(), F.array(F.col("_ev")))).alias("_ev")
-    )
-    data = F.col("_ev.EventData")
+    ).withColumn("_data", F.from_json("_ev.EventData", schemas.ENDPOINT_DATA_SCHEMA))
+    data = F.col("_data")
     return events.select(
         "line_id",
         F.concat(F.lit(rules.ENDPOINT_ID_PREFIX), F.coalesce(F.col("_ev.RecordID"), unknown)).alias("id"),

@@ -126,34 +126,35 @@ SIEM_PAGE_SCHEMA = StructType([
     StructField("body", StringType()),
 ])
 
-# One SIEM API page body. The level and the ATT&CK block are read as raw JSON
-# text because senders write levels as numbers or quoted strings and the
-# ATT&CK block as an object or an array.
+# One SIEM API page body. Items and their blocks are read as raw JSON text and
+# parsed one by one, so a block of another type leaves the rest readable.
+SIEM_BODY_SCHEMA = StructType([
+    StructField("data", StructType([
+        StructField("affected_items", ArrayType(StringType())),
+    ])),
+])
 SIEM_ITEM_SCHEMA = StructType([
     StructField("id", StringType()),
     StructField("timestamp", StringType()),
-    StructField("rule", StructType([
-        StructField("id", StringType()),
-        StructField("description", StringType()),
-        StructField("level", StringType()),
-        StructField("mitre", StringType()),
-    ])),
-    StructField("agent", StructType([
-        StructField("id", StringType()),
-        StructField("name", StringType()),
-    ])),
-    StructField("data", StructType([
-        StructField("srcip", StringType()),
-        StructField("dstip", StringType()),
-    ])),
+    StructField("rule", StringType()),
+    StructField("agent", StringType()),
+    StructField("data", StringType()),
     StructField("full_log", StringType()),
 ])
-SIEM_BODY_SCHEMA = StructType([
-    StructField("data", StructType([
-        StructField("affected_items", ArrayType(SIEM_ITEM_SCHEMA)),
-        StructField("total_affected_items", LongType()),
-    ])),
-    StructField("error", LongType()),
+# The level and the ATT&CK block stay text because senders write levels as
+# numbers or quoted strings and the ATT&CK block as an object or an array.
+SIEM_RULE_SCHEMA = StructType([
+    StructField("id", StringType()),
+    StructField("description", StringType()),
+    StructField("level", StringType()),
+    StructField("mitre", StringType()),
+])
+SIEM_AGENT_SCHEMA = StructType([
+    StructField("name", StringType()),
+])
+SIEM_DATA_SCHEMA = StructType([
+    StructField("srcip", StringType()),
+    StructField("dstip", StringType()),
 ])
 
 ENDPOINT_LINE_SCHEMA = StructType([
@@ -164,17 +165,19 @@ ENDPOINT_LINE_SCHEMA = StructType([
 ])
 
 # One forwarded endpoint event. EventID is read as text and validated so a
-# wrongly typed id does not null the whole record.
+# wrongly typed id does not null the whole record; so is EventData, whose
+# fields are parsed by themselves.
 ENDPOINT_EVENT_SCHEMA = StructType([
     StructField("EventID", StringType()),
     StructField("RecordID", StringType()),
     StructField("TimeCreated", StringType()),
     StructField("Computer", StringType()),
-    StructField("EventData", StructType([
-        StructField("Image", StringType()),
-        StructField("CommandLine", StringType()),
-        StructField("User", StringType()),
-        StructField("SourceIp", StringType()),
-        StructField("DestinationIp", StringType()),
-    ])),
+    StructField("EventData", StringType()),
+])
+ENDPOINT_DATA_SCHEMA = StructType([
+    StructField("Image", StringType()),
+    StructField("CommandLine", StringType()),
+    StructField("User", StringType()),
+    StructField("SourceIp", StringType()),
+    StructField("DestinationIp", StringType()),
 ])
