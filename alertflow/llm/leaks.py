@@ -12,8 +12,9 @@ occurs).
 
 Results for unusual input: case is ignored; null and blank texts and items match
 nothing; an item with fewer than five words matches only a text that consists of
-just these words; repeated items are all reported; empty tables give an empty
-result.
+just these words; repeated items are all reported; documents with a null id or the id
+of another one are searched and left out each by itself; empty tables give an
+empty result.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertflow.llm.storage import ROW, saved_with_keys
+
 SHINGLE = 5
 STEP = 3
 SIMILARITY = 0.75
@@ -75,38 +78,45 @@ def _similarity(x: Column, y: Column) -> Column:
 
 def leaked_items(docs: DataFrame, items: DataFrame, radius: int = RADIUS, similarity: float = SIMILARITY) -> DataFrame:
     """Each pair of document and benchmark item it holds: doc_id, item_id, word (where it begins, from 0) and similarity."""
+    return _leaks(saved_with_keys(docs.select("doc_id", "text"), "leak-texts"), items, radius, similarity).drop(ROW)
+
+
+def _leaks(docs: DataFrame, items: DataFrame, radius: int = RADIUS, similarity: float = SIMILARITY) -> DataFrame:
+    """The leaked items of documents that have row numbers, with these numbers."""
     written = lambda df: df.filter(F.length(F.btrim("text", F.lit(_BLANKS))) > 0)
     known = (written(items.select("item_id", "text")).distinct()
              .select("item_id", F.explode(F.array(_let(_words(F.col("text")), lambda w: _let(_hashes(w), lambda g: F.struct(
                  F.size(w).alias("length"), g.alias("grams"), _fingerprint(g).alias("mark")))))).alias("item")))
     index = known.select("item_id", "item.length", F.posexplode("item.grams").alias("item_at", "gram"))
-    texts = written(docs.select("doc_id", "text"))
+    texts = written(docs.select(ROW, "doc_id", "text"))
 
     def looked_up(some: DataFrame, step: int) -> DataFrame:
-        runs = texts.select("doc_id", F.explode(_let(_words(F.col("text")), lambda w: _shingles(w, step))).alias("run"))
-        return (runs.select("doc_id", F.col("run.at").alias("at"), F.col("run.gram").alias("gram")).join(some, "gram")
-                .select("doc_id", "item_id", "length", F.greatest(F.col("at") - F.col("item_at"), F.lit(1)).alias("start")))
+        runs = texts.select(ROW, F.explode(_let(_words(F.col("text")), lambda w: _shingles(w, step))).alias("run"))
+        return (runs.select(ROW, F.col("run.at").alias("at"), F.col("run.gram").alias("gram")).join(some, "gram")
+                .select(ROW, "item_id", "length", F.greatest(F.col("at") - F.col("item_at"), F.lit(1)).alias("start")))
 
     short = F.col("length") < SHINGLE + STEP - 1
     places = looked_up(index.filter(~short), STEP).unionByName(looked_up(index.filter(short), 1)).distinct()
-    found = places.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "length", "start")).alias("places"))
+    found = places.groupBy(ROW).agg(F.collect_set(F.struct("item_id", "length", "start")).alias("places"))
     cut = _let(_words(F.col("text")), lambda w: F.transform("places", lambda p: _let(
         _hashes(F.slice(w, p["start"], p["length"])), lambda g: F.struct(
             p["item_id"].alias("item_id"), p["start"].alias("start"), g.alias("grams"), _fingerprint(g).alias("mark")))))
-    windows = texts.join(found, "doc_id").select("doc_id", F.explode(cut).alias("window")).select("doc_id", "window.*")
-    blocks = known.select("item_id", F.col("item.grams").alias("item_grams"), F.col("item.mark").alias("item_mark"),
-                          F.explode(_blocks(F.col("item.mark"), radius)).alias("part"))
-    near = (windows.withColumn("part", F.explode(_blocks(F.col("mark"), radius))).join(blocks, ["item_id", "part"])
+    windows = texts.join(found, ROW).select(ROW, "doc_id", F.explode(cut).alias("window")).select(ROW, "doc_id", "window.*")
+    blocks = known.select(F.col("item_id").alias("known_id"), F.col("item.grams").alias("item_grams"), F.col("item.mark").alias("item_mark"),
+                          F.explode(_blocks(F.col("item.mark"), radius)).alias("known_part"))
+    near = (windows.withColumn("part", F.explode(_blocks(F.col("mark"), radius)))
+            .join(blocks, F.col("item_id").eqNullSafe(F.col("known_id")) & (F.col("part") == F.col("known_part")))
             .filter(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= radius)
-            .dropDuplicates(["doc_id", "item_id", "start", "item_mark"]))
+            .dropDuplicates([ROW, "item_id", "start", "item_mark"]))
     return (near.withColumn("similarity", _similarity(F.col("grams"), F.col("item_grams"))).filter(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("at"))).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.at") - 1).alias("word"), F.col("best.similarity").alias("similarity")))
+            .groupBy(ROW, "doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("at"))).alias("best"))
+            .select(ROW, "doc_id", "item_id", (-F.col("best.at") - 1).alias("word"), F.col("best.similarity").alias("similarity")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return docs.join(leaked_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = saved_with_keys(docs, "leak-documents")
+    return keyed.join(_leaks(keyed, items).select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,10 @@ group. Every other
 pair is compared, so no link between groups is lost.
 
 Results for unusual input: a null or blank text has no n-grams and links with
-nothing; a text with fewer words than an n-gram counts as one n-gram; rows with
-equal ids form one group if their texts link, and equal texts always do; an empty
-table gives an empty result.
+nothing; a text with fewer words than an n-gram counts as one n-gram; rows are
+told apart by a number of their own, so null and repeated ids neither join nor
+part texts, and a null id names a group only if all its ids are null; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from alertflow.llm import lookups as lk
 from alertflow.llm.graph import components, least_known, shortened
-from alertflow.llm.storage import saved
+from alertflow.llm.storage import ROW, saved, saved_with_keys
 from alertflow.llm.text import mix, slices, split_words, window_hashes
 
 SHINGLE = 5
@@ -211,17 +212,29 @@ def _other_pairs(known: DataFrame, threshold: int) -> DataFrame:
 
 def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHINGLE) -> DataFrame:
     """Each document's number of n-grams and the smallest id in its group: doc_id, n_shingles, component_id."""
+    groups = _groups(docs.select("doc_id", "text", F.monotonically_increasing_id().alias(ROW)), threshold, size)
+    return groups.select("own.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def _groups(docs: DataFrame, threshold: int, size: int = SHINGLE) -> DataFrame:
+    """For documents with row numbers: own (id and number), n_shingles, and first, the same of the group's first document."""
+    # Ids in order, then those that are null.
+    named = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW)
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select(F.struct("doc_id", ROW).cast(f"struct<doc_id:{ids},{ROW}:bigint>").alias("doc_id"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks, parts = lk.in_blocks(docs.select("doc_id", "text")), lk.shuffle_partitions(docs)
     shared = (blocks.groupBy(lk.BLOCK).applyInArrow(_ask(size, parts), lk.ARRAYS)
               .groupBy("part").applyInArrow(_shared, lk.ARRAYS))
     profiles = saved(blocks.groupBy(lk.BLOCK).cogroup(shared.groupBy("block")).applyInArrow(
-        _profiles(size, threshold), f"doc_id {kind}, n_shingles long, mark binary, common binary"), "gram-profiles")
-    # Equal sets become one, named by the smallest id.
-    first = profiles.filter("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("set_id"))
+        _profiles(size, threshold), f"doc_id {kind}, n_shingles long, mark binary, common binary")
+        .select("doc_id.*", "n_shingles", "mark", "common"), "gram-profiles").withColumn("own", named)
+    # Equal sets become one, known by the row of their first document.
+    first = (profiles.filter("mark is not null").groupBy("mark").agg(F.min("own").alias("first"))
+             .withColumn("set_id", F.col(f"first.{ROW}")))
     sets = saved(profiles.filter("common is not null").groupBy("mark").agg(F.first("n_shingles").alias("n"), F.first("common").alias("common"))
                  .join(first, "mark").select("set_id", "n", "common"), "gram-sets")
-    columns = sets.mapInArrow(_columns(threshold), f"gram long, set_id {kind}, n long, onward long")
+    columns = sets.mapInArrow(_columns(threshold), "gram long, set_id long, n long, onward long")
     columns = saved(columns.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("_rows > 1").drop("_rows"), "gram-columns")
     rows = saved(columns.groupBy("set_id", "n").agg(F.collect_list("gram").alias("grams")), "gram-rows")
     known, links = columns.withColumn("label", F.col("set_id")), None
@@ -232,15 +245,16 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHIN
     others = saved(_other_pairs(known, threshold), "other-pairs")
     more = _compared(_may_link(others, rows, threshold), sets, threshold)
     roots = components(links.unionByName(more))
-    named = first.join(roots, first["set_id"] == roots["node"], "left").select("mark", F.coalesce("root", "set_id").alias("root"))
-    return profiles.join(named, "mark", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    tied = saved(first.join(roots, first["set_id"] == roots["node"], "left").select("mark", "first", F.coalesce("root", "set_id").alias("root")), "tied-sets")
+    named = tied.drop("first").join(tied.groupBy("root").agg(F.min("first").alias("first")), "root").select("mark", "first")
+    return profiles.join(named, "mark", "left").select("own", "n_shingles", F.coalesce("first", "own").alias("first"))
 
 
 def without_similar(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns."""
-    groups = similar_groups(docs, threshold)
-    others = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    keyed = saved_with_keys(docs, "similar-documents")
+    others = _groups(keyed, threshold).filter(f"own.{ROW} != first.{ROW}").select(f"own.{ROW}")
+    return keyed.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,14 @@ def test_short_items_are_found_at_every_position(spark):
     assert {(r.doc_id, r.item_id, r.word) for r in found.collect()} == {(10 * i + at, i, at) for i, _ in items for at in range(3)}
 
 
+def test_rows_with_null_and_equal_ids_are_told_apart(spark):
+    item = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(None, f"a {item}"), (None, "plain"), (1, f"b c {item}"), (1, "other")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.word) for r in leaks.leaked_items(docs, items).collect()} == {(None, None, 1), (1, None, 2)}
+    assert {(r.doc_id, r.text) for r in leaks.without_leaks(docs, items).collect()} == {(None, "plain"), (1, "other")}
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], f"{k} long, text string") for k in ("doc_id", "item_id"))
     assert leaks.leaked_items(docs, items).count() == 0

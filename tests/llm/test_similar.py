@@ -79,5 +79,17 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: 0 for i in range(1, 60)}, 101: 100}
 
 
+def test_rows_with_null_and_equal_ids_are_told_apart(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, words("a")), (None, words("a")), (None, words("a") + " end"), (2, words("b")), (1, words("b") + " end"),
+            (2, words("c")), (None, words("b")), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in similar.similar_groups(docs).collect())
+    assert got == sorted([("None", 56, "None")] * 2 + [("None", 57, "None"), ("2", 56, "1"), ("1", 57, "1"), ("2", 56, "2"),
+                                                       ("None", 56, "1"), ("None", 0, "None")])
+    kept = [(r.doc_id, (r.text or "-")[0]) for r in similar.without_similar(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "a"), (1, "b"), (2, "c"), (None, "-")], key=str)
+
+
 def test_empty_table(spark):
     assert similar.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
