@@ -110,8 +110,8 @@ def window_mask(first: np.ndarray, size: int) -> np.ndarray:
     return inside
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of each text; a null text has none."""
+def split_words(texts: pa.Array, lower: bool = False, blank_bytes: np.ndarray = _BLANK) -> Words:
+    """Find the words of each text; a null text has none. Words end at ``blank_bytes``, a mask that holds the line feed."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     bounds = np.zeros(len(texts) + 1, dtype=np.int64)
@@ -121,12 +121,43 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     blank = np.ones(len(data) + 1, dtype=bool)
-    blank[1:] = _BLANK[data]
+    blank[1:] = blank_bytes[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     start, end = edges[0::2], edges[1::2]
     return Words(data, start, end, np.searchsorted(start, bounds))
 
 
+def cut_long(text: pa.Scalar, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """A text in pieces of about ``max_bytes`` that end at an ASCII blank or with the text."""
+    data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
+    at = 0
+    while at < len(data):
+        to = at + max_bytes
+        while to < len(data):
+            blanks = np.flatnonzero(_BLANK[data[to:to + max_bytes]])
+            if len(blanks):
+                to += int(blanks[0]) + 1
+                break
+            to += max_bytes
+        piece = data[at:to]
+        yield pa.array([piece.tobytes()], pa.large_binary()).cast(pa.large_string())
+        at = to
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word, and where each text's words begin.
+
+    A single long text is read piece by piece, so that it needs little more
+    memory than its hashes.
+    """
+    if len(texts) != 1 or not texts[0].is_valid or texts.nbytes <= 2 * CHUNK_BYTES:
+        words = split_words(texts, lower)
+        return words.hashes(), words.first
+    parts = [split_words(piece, lower).hashes() for piece in cut_long(texts[0])]
+    hashes = np.concatenate(parts)
+    return hashes, np.array([0, len(hashes)])
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, or one row."""
