@@ -15,7 +15,8 @@ an order of its own, so short texts are compared as reliably as long ones.
 
 A large group of near copies would give every pair. So each set first meets a few
 others of its bands, in several turns, and pairs that links already connect are then
-left out: they can't change a group. All other pairs are compared.
+left out: they can't change a group. All other pairs are compared, unless one of them
+has so many runs of its own that it can't reach the threshold with the other.
 
 Results for unusual input: a null or blank text has an empty set and links with
 nothing; a text with fewer words than a run counts as one run; rows are told apart
@@ -182,31 +183,50 @@ def _confirmed(pairs: DataFrame, full: DataFrame, threshold: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
 
 
-def _sizes_fit(threshold: int):
-    return 100 * F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")
+def _own_runs(full: DataFrame) -> DataFrame:
+    """How many runs of each set no other set has: set_id and alone."""
+    def runs(batches):
+        for batch in batches:
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("grams")]
+            owner = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), batch.column("set_id").take(owner)], names=["gram", "set_id"])
+
+    owners = full.mapInArrow(runs, "gram long, set_id long").groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("set_id").alias("set_id"))
+    return owners.filter("sets = 1").groupBy("set_id").agg(F.count(F.lit(1)).alias("alone"))
+
+
+def _may_link(threshold: int):
+    """Whether two sets reach the threshold if they share all runs that either shares with any set."""
+    most = F.least("common_a", "common_b")
+    return 100 * most >= threshold * (F.col("n_a") + F.col("n_b") - most)
 
 
 def _few_pairs(bands: DataFrame, turn: int, threshold: int) -> DataFrame:
-    """Each set with a few others of its bands that have another label; near copies mostly agree on which."""
-    order = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("place"), "set_id", "n", "label")
+    """Each set with a few others of its bands that have another label.
+
+    In the first turn these are the sets that share the most bands: in a group of near
+    copies, the texts that the others come from. Later turns take others.
+    """
+    place = F.xxhash64("set_id", F.lit(turn)) if turn else -F.col("mates")
+    order = F.struct(place.alias("place"), "set_id", "n", "common", "label")
     hubs = bands.groupBy("band").agg(F.min(order).alias("hub"))
-    met = (bands.join(hubs, "band").filter("label != hub.label").withColumns({"n_a": F.col("hub.n"), "n_b": F.col("n")})
-           .filter(_sizes_fit(threshold)).groupBy("set_id").agg(F.collect_set("hub").alias("hubs")))
+    met = (bands.join(hubs, "band").filter("label != hub.label").withColumns({"n_a": F.col("hub.n"), "n_b": F.col("n"), "common_a": F.col("hub.common"), "common_b": F.col("common")})
+           .filter(_may_link(threshold)).groupBy("set_id").agg(F.collect_set("hub").alias("hubs")))
     hub = met.select("set_id", F.explode(F.slice(F.array_sort("hubs"), 1, PARTNERS * 4**turn)).alias("hub"))
     return hub.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
 
 
 def _other_pairs(bands: DataFrame, threshold: int) -> DataFrame:
-    """All pairs of sets with an equal band and different labels whose sizes fit."""
+    """All pairs of sets with an equal band and different labels that may link."""
     # In a band, the sets of the most frequent label need not meet each other.
     most = (bands.groupBy("band", "label").agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("band").agg(F.max_by("label", F.struct("rows", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
             .filter("labels > 1").drop("labels"))
     mixed = bands.join(most, "band")
-    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("set_id", "n", "label")]
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("set_id", "n", "common", "label")]
     few, rest = mixed.filter("label != most").select("band", "most", *side("a")), mixed.select("band", *side("b"))
     pairs = few.join(rest, "band").filter(
-        (F.col("label_a") != F.col("label_b")) & _sizes_fit(threshold)
+        (F.col("label_a") != F.col("label_b")) & _may_link(threshold)
         & ((F.col("label_b") == F.col("most")) | (F.col("set_id_a") < F.col("set_id_b"))))
     return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
@@ -223,10 +243,15 @@ def near_copies(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHINGLE
              .agg(F.min(F.struct("own", "text_key", "registers")).alias("first")))
     sets = saved(first.select("mark", "n", "first.*", F.col(f"first.own.{ROW}").alias("set_id")), "sketched-sets")
     bands = sets.select("set_id", "n", "registers").mapInArrow(_bands, "band long, set_id long, n long")
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("band")
-    bands = saved(bands.join(shared, "band"), "sketch-bands")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    met = bands.join(shared, "band")
+    mates = met.groupBy("set_id").agg(F.sum("rows").alias("mates"))
+    bands = saved(met.drop("rows").join(mates, "set_id"), "sketch-bands")
     wanted = bands.select("set_id").distinct().join(sets.select("set_id", "text_key"), "set_id")
     full = saved(_full_sets(docs, wanted, size), "full-sets")
+    common = F.col("n") - F.coalesce("alone", F.lit(0))
+    bands = saved(bands.join(_own_runs(full), "set_id", "left").withColumn("common", common).drop("alone")
+                  .filter(100 * F.col("common") >= threshold * F.col("n")), "linkable-bands")
     linked = lambda pairs: _confirmed(_likely(pairs, sets, threshold), full, threshold)
     known, links = bands.withColumn("label", F.col("set_id")), None
     for turn in range(TURNS):
@@ -234,7 +259,7 @@ def near_copies(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHINGLE
         links = shortened(links.unionByName(new) if links else new, rounds=2)
         labels = least_known(links)
         known = saved(bands.join(labels, bands["set_id"] == labels["node"], "left")
-                      .select("band", "set_id", "n", F.coalesce("root", "set_id").alias("label")), "labelled-bands")
+                      .select("band", "set_id", "n", "common", "mates", F.coalesce("root", "set_id").alias("label")), "labelled-bands")
     roots = components(links.unionByName(linked(_other_pairs(known, threshold))))
     tied = saved(sets.join(roots, sets["set_id"] == roots["node"], "left")
                  .select("mark", "own", F.coalesce("root", "set_id").alias("root")), "tied-sets")
