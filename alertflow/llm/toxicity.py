@@ -229,11 +229,20 @@ def language_threshold(model: ToxicityModel, lang: Column) -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score stays below their language's threshold, with their columns."""
+    """The documents whose score stays below their language's threshold, with their columns.
+
+    Only texts go to the Python workers and only scores come back.
+    """
     model = train(docs, labels)
-    scores = score_texts(docs, model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def toxicity(text: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([text], names=["text"])])
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(*_buckets(part)) for part in parts)]))
+
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    return scores.filter(F.col("toxicity") < language_threshold(model, lang)).select(*docs.columns)
+    return docs.filter(toxicity("text") < language_threshold(model, lang))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
