@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -40,7 +40,7 @@ def _powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(20, int(length).bit_length())
+    size = 1 << max(16, int(length).bit_length())
     up, down = _powers(base, size)
     return up[:length], down[:length]
 
