@@ -120,3 +120,14 @@ def with_integer(df: DataFrame, text_col: str, type_name: str, prefix: str) -> D
     return staged.withColumn(f"{prefix}_status", status).withColumn(
         value, F.when(F.col(f"{prefix}_status") == PARSED, F.col(value))
     )
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else; null for null.
+
+    Parsing alone stops after the first value. Inside an array, with another
+    element behind it, text that follows the value breaks the array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", strict)
+    return F.when(text.isNotNull(), F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == "0"), F.lit(False)))

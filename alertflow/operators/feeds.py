@@ -1,9 +1,8 @@
 """SIEM API pages and endpoint event lines: unwrap, flatten, score, conform.
 
 Both feeds arrive as JSON text inside table rows. They are parsed with declared
-schemas, the outer object first; a `_corrupt_record` field marks text that
-is not a JSON object, so bad pages and lines are counted or set apart instead
-of failing the job. Items and their blocks are then parsed by themselves: a
+schemas, the outer object first. Text that is not one whole JSON value is
+counted or set apart instead of failing the job. Items and their blocks are then parsed by themselves: a
 block of another type has null fields and takes nothing else with it.
 """
 
@@ -27,14 +26,6 @@ def _with_corrupt(schema: StructType) -> StructType:
 # ---------------------------------------------------------------- SIEM pages
 
 
-def _parsed_pages(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_doc", F.from_json(F.col("body"), _with_corrupt(schemas.SIEM_BODY_SCHEMA)))
-
-
-def _page_ok(doc: Column) -> Column:
-    return doc.isNotNull() & doc[_CORRUPT].isNull()
-
-
 def scan_siem_pages(pages: DataFrame) -> DataFrame:
     """One row per affected item of every page whose body is valid JSON.
 
@@ -45,9 +36,10 @@ def scan_siem_pages(pages: DataFrame) -> DataFrame:
     """
     # A conditional explode rather than a filter: a filter on the parsed
     # column would be pushed below the projection and parse every body twice.
-    items = _parsed_pages(pages).select(
+    envelope = F.from_json("body", schemas.SIEM_BODY_SCHEMA)
+    items = pages.select(
         "page_id",
-        F.posexplode(F.when(_page_ok(F.col("_doc")), F.col("_doc.data.affected_items"))).alias("item_pos", "item"),
+        F.posexplode(F.when(parsing.is_json(F.col("body")), envelope["data"]["affected_items"])).alias("item_pos", "item"),
     ).withColumn("item", F.from_json("item", schemas.SIEM_ITEM_SCHEMA)).select(
         "page_id", "item_pos", "item",
         F.from_json("item.rule", schemas.SIEM_RULE_SCHEMA).alias("rule"),
@@ -72,11 +64,9 @@ def scan_siem_pages(pages: DataFrame) -> DataFrame:
 
 
 def siem_page_failures(pages: DataFrame) -> DataFrame:
-    """Pages whose body is not valid JSON (page_id, fetched_at, reason)."""
-    return _parsed_pages(pages).select(
-        "page_id", "fetched_at",
-        F.explode(F.when(~_page_ok(F.col("_doc")), F.array(F.lit("body is not valid JSON")))).alias("reason"),
-    )
+    """Pages whose body is not valid JSON (page_id, fetched_at, reason). Valid JSON without items is no failure."""
+    valid = F.coalesce(parsing.is_json(F.col("body")), F.lit(False))
+    return pages.filter(~valid).select("page_id", "fetched_at", F.lit("body is not valid JSON").alias("reason"))
 
 
 SIEM_RAW_FIELDS = [
@@ -142,16 +132,18 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
     event_id = F.col("_ev.EventID")
     reason = (
         F.when(parsing.is_blank(F.col("line")), F.lit(UNREADABLE_BLANK))
-        .when(F.col("_ev").isNull() | F.col(f"_ev.{_CORRUPT}").isNotNull(), F.lit(UNREADABLE_NOT_JSON))
-        .when(~F.coalesce(event_id.try_cast("int").isNotNull() & event_id.rlike(r"^-?[0-9]+\z"), F.lit(False)), F.lit(UNREADABLE_NO_EVENT_ID))
+        .when(F.col("_ev").isNull() | F.col(f"_ev.{_CORRUPT}").isNotNull() | ~parsing.is_json(F.col("line")), F.lit(UNREADABLE_NOT_JSON))
+        .when(~F.coalesce(event_id.rlike(r"^-?[0-9]+\z"), F.lit(False)), F.lit(UNREADABLE_NO_EVENT_ID))
     )
     return parsed.withColumn("_reason", reason)
 
 
 def event_name(event_id: Column) -> Column:
+    """Name of an event id, given as digits of any length."""
     names = F.create_map(*[item for k, v in rules.ENDPOINT_EVENT_NAMES.items() for item in (F.lit(k), F.lit(v))])
     return F.coalesce(
-        F.try_element_at(names, event_id), F.concat(F.lit(rules.ENDPOINT_OTHER_EVENT_PREFIX), event_id.cast("string"))
+        F.try_element_at(names, event_id.try_cast("int")),
+        F.concat(F.lit(rules.ENDPOINT_OTHER_EVENT_PREFIX), F.coalesce(event_id.try_cast("decimal(38,0)").cast("string"), event_id)),
     )
 
 
@@ -170,7 +162,7 @@ def flatten_endpoint(lines: DataFrame, as_of) -> DataFrame:
         F.coalesce(parsing.parse_time_value(F.col("_ev.TimeCreated")), run_time).alias("timestamp"),
         F.coalesce(data["SourceIp"], unknown).alias("source_ip"),
         F.coalesce(data["DestinationIp"], unknown).alias("destination_ip"),
-        event_name(F.col("_ev.EventID").cast("int")).alias("event_type"),
+        event_name(F.col("_ev.EventID")).alias("event_type"),
         F.coalesce(data["Image"], unknown).alias("process_name"),
         F.coalesce(data["CommandLine"], F.lit("")).alias("command_line"),
         F.coalesce(data["User"], unknown).alias("user"),
