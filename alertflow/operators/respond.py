@@ -122,7 +122,8 @@ def alert_outcomes(triaged: DataFrame, prior_blocks: DataFrame, as_of, playbook:
     """Per alert: successful actions in playbook order, block outcome, status.
 
     With keep_columns the triaged columns are carried along (for the
-    processed stage table); otherwise only the outcome columns are returned.
+    processed stage table), and source_blocked says whether the alert's source
+    is on the blocklist, before or through these alerts; otherwise only the outcome columns are returned.
     """
     keyed = _with_key(triaged).withColumn(
         "_actions", known_actions(playbook_actions(F.col("risk_level"), playbook))
@@ -148,6 +149,7 @@ def alert_outcomes(triaged: DataFrame, prior_blocks: DataFrame, as_of, playbook:
             F.when(F.size(F.col("actions_taken")) > 0, F.lit("Completed")).otherwise(F.lit("Failed")),
         )
         .withColumn("action_timestamp", as_timestamp(as_of))
+        .withColumn("source_blocked", F.col("_prior").isNotNull() | F.col("_owner_key").isNotNull())
         .drop("_prior", "_owner_key")
     )
     if keep_columns:

@@ -104,6 +104,11 @@ def multi_source_alerts(spark: SparkSession, folder: str, as_of=RUN_AS_OF) -> Da
     use_utc(spark)
     records = read_optional_table(spark, folder, "alert_records")
     export = normalize.normalize_alerts(records, as_of).withColumn("origin", F.lit("export"))
+    return export.unionByName(feed_alerts(spark, folder, as_of)).select(*schemas.CANONICAL_COLUMNS, "origin")
+
+
+def feed_alerts(spark: SparkSession, folder: str, as_of=RUN_AS_OF) -> DataFrame:
+    """Canonical alerts from SIEM pages and endpoint lines, with origin."""
     pages = read_optional_table(spark, folder, "siem_pages")
     siem = feeds.conform_siem(feeds.flatten_siem(feeds.scan_siem_pages(pages), as_of)).withColumn(
         "origin", F.lit("siem")
@@ -112,7 +117,7 @@ def multi_source_alerts(spark: SparkSession, folder: str, as_of=RUN_AS_OF) -> Da
     endpoint = feeds.conform_endpoint(feeds.flatten_endpoint(lines, as_of)).withColumn(
         "origin", F.lit("endpoint")
     )
-    return export.unionByName(siem).unionByName(endpoint).select(*schemas.CANONICAL_COLUMNS, "origin")
+    return siem.unionByName(endpoint)
 
 
 def multi_source_ingest(spark, folder, as_of=RUN_AS_OF):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from alertflow.operators import model as risk_model
 from alertflow.operators import triage
+from alertflow.operators.normalize import as_timestamp
 from alertflow.operators.ordering import rank_by
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages
 from alertflow.session import run_folder
@@ -75,7 +76,7 @@ def trained_model(spark: SparkSession, folder: str, as_of=RUN_AS_OF) -> dict:
     model = risk_model.train(split.filter(F.col("split") == "train"), encoder)
     path = run_folder(spark, "risk-model")
     risk_model.save(model, path)
-    info = {"path": path, "train_seconds": time.time() - started, "split": split, "encoder": encoder}
+    info = {"model": model, "path": path, "train_seconds": time.time() - started, "split": split, "encoder": encoder}
     _trained[key] = info
     return info
 
@@ -98,10 +99,15 @@ def stratified_split(spark, folder, as_of=RUN_AS_OF):
 
 
 def _test_predictions(spark, folder, as_of) -> DataFrame:
+    """The model's predictions for the test rows, written once next to the model."""
     info = trained_model(spark, folder, as_of)
-    model = risk_model.load(info["path"])
-    test_rows = info["split"].filter(F.col("split") == "test")
-    return risk_model.predict(model, test_rows)
+    path = f"{info['path']}-test-predictions"
+    if "predictions" not in info:
+        test_rows = info["split"].filter(F.col("split") == "test")
+        predicted = risk_model.predict(info["model"], test_rows)
+        predicted.select(*[c for c in predicted.columns if c in ("id", "alert_key", "label", "predicted_level", "model_score")]).write.parquet(path)
+        info["predictions"] = path
+    return spark.read.parquet(path)
 
 
 def risk_model_train(spark, folder, as_of=RUN_AS_OF):
@@ -170,12 +176,9 @@ def risk_model_predict(spark, folder, as_of=RUN_AS_OF):
 
 
 def risk_model_persist(spark, folder, as_of=RUN_AS_OF):
-    """Predictions before saving and after loading from a fresh path."""
+    """Predictions of the fitted model and of the one loaded from where it was saved."""
     info = trained_model(spark, folder, as_of)
-    original = risk_model.load(info["path"])
-    copy_path = run_folder(spark, "risk-model-copy")
-    risk_model.save(original, copy_path)
-    reloaded = risk_model.load(copy_path)
+    original, reloaded = info["model"], risk_model.load(info["path"])
     rows = AlertStages(spark, folder, as_of).enriched.withColumn("_row", F.monotonically_increasing_id())
     rows = rows.checkpoint(eager=True)
     before = risk_model.predict(original, rows).select(
@@ -187,28 +190,35 @@ def risk_model_persist(spark, folder, as_of=RUN_AS_OF):
     return before.join(after, "_row").select("id", "level_before", "level_after", "score_before", "score_after")
 
 
-def triage_with_model(enriched: DataFrame, model_path: str, as_of) -> DataFrame:
-    """Model triage: level and score from the model, then confidence,
-    priority and queue rank. Without the categorical inputs every row gets
-    Medium and 50.0; any other failure is an error."""
+def triage_with_model(enriched: DataFrame, model_path: str, as_of, rank: bool = True) -> DataFrame:
+    """Model triage: level and score from the model saved at a path, then
+    confidence, priority and, when rank is set, queue rank. Without the
+    categorical inputs every row gets Medium and 50.0; any other failure is an error."""
     if risk_model.has_categorical_inputs(enriched):
-        model = risk_model.load(model_path)
-        scored = risk_model.predict(model, enriched).withColumnRenamed("predicted_level", "risk_level").withColumnRenamed(
-            "model_score", "risk_score"
-        )
+        scored = risk_model.predict(risk_model.load(model_path), enriched).withColumnsRenamed(
+            {"predicted_level": "risk_level", "model_score": "risk_score"})
     else:
         scored = enriched.withColumn("risk_level", F.lit("Medium")).withColumn("risk_score", F.lit(50.0))
-    from alertflow.operators.normalize import as_timestamp
-
     with_tiers = (
         scored.withColumn("triage_timestamp", as_timestamp(as_of))
         .withColumn("confidence", triage.confidence(F.col("risk_score")))
         .withColumn("priority", triage.priority(F.col("risk_level"), F.col("source_abuse_score"), F.col("event_type")))
     )
-    return rank_by(with_tiers, triage.queue_order(), "queue_rank", key_columns=triage.QUEUE_KEYS)
+    return rank_by(with_tiers, triage.queue_order(), "queue_rank", key_columns=triage.QUEUE_KEYS) if rank else with_tiers
 
 
-def model_triage(spark, folder, as_of=RUN_AS_OF):
-    info = trained_model(spark, folder, as_of)
-    triaged = triage_with_model(AlertStages(spark, folder, as_of).enriched, info["path"], as_of)
+def alert_scorer(model_path: str | None = None):
+    """The function of (enriched, as_of, rank) that triages alerts: by rules, or with the saved model at a path.
+
+    Jobs call this before they write anything, so a missing model stops them at once.
+    """
+    if model_path is None:
+        return triage.triage_rules
+    risk_model.load(model_path)
+    return lambda enriched, as_of, rank=True: triage_with_model(enriched, model_path, as_of, rank)
+
+
+def model_triage(spark, folder, model_path: str, as_of=RUN_AS_OF):
+    """The analyst queue by the saved model at a path."""
+    triaged = triage_with_model(AlertStages(spark, folder, as_of).enriched, model_path, as_of)
     return triaged.select("id", "risk_level", "risk_score", "triage_timestamp", "confidence", "priority", "queue_rank")

@@ -7,7 +7,9 @@ run_id=<run>/ partition per run:
     records/                                                  normalized alerts and rejects (one parse)
     enriched/, triaged/, processed/                           stage tables
     audit/, alert_log/, monitoring/, outbox/, tickets/,
-    quarantine/, blocklist/, summary/                         response tables and the run's summary
+    quarantine/, summary/                                     response tables and the run's summary
+    blocklist/, cases/, observables/                          lasting tables: rows that no earlier run has
+    merged_blocklist/                                         the whole blocklist after the run
     exports/run=<run time>/                                   processed alerts as headed CSV
     run_stats/                                                one row per run
 
@@ -24,31 +26,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertflow.operators import enrich, intel, normalize, respond, triage
+from alertflow.operators import cases, enrich, intel, normalize, respond
 from alertflow.operators.normalize import as_timestamp
 from alertflow.plans.alerts import DEFAULT_RECIPIENTS, RUN_AS_OF, AlertStages, use_utc
+from alertflow.plans.model import alert_scorer
 from alertflow.session import run_folder
-from alertflow.sources.tables import is_directory, read_table, spread
+from alertflow.sources.run_tables import RunTables
+from alertflow.sources.tables import read_table, spread
 
 RUN_STATS_SCHEMA = "run_id string, run_time timestamp, alerts_processed bigint, failed boolean"
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Write one run's part of a table and read it back with its columns, which
-    also works when it has no rows."""
-    writer = df.write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+BLOCK_SCHEMA = "ip string, alert_id string, blocked_timestamp timestamp, rule string, reason string"
 
 
-def _earlier_blocks(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """Blocks of the runs before this one, as rows of the blocklist they started from."""
-    schema = "ip string, alert_id string, blocked_timestamp timestamp, rule string, reason string, run_id string"
-    blocks = spark.read.schema(schema).parquet(path) if is_directory(spark, path) else spark.createDataFrame([], schema)
-    return blocks.filter(F.col("run_id") < run_id).select(
-        "ip", "alert_id", F.date_format("blocked_timestamp", "yyyy-MM-dd HH:mm:ss").alias("blocked_timestamp"), "rule", "reason")
+def _blocks_before(tables: RunTables, prior_blocks: DataFrame) -> DataFrame:
+    """The blocklist as this run finds it: the given one and the blocks of earlier runs."""
+    return prior_blocks.unionByName(tables.earlier("blocklist", BLOCK_SCHEMA).select(
+        "ip", "alert_id", F.date_format("blocked_timestamp", "yyyy-MM-dd HH:mm:ss").alias("blocked_timestamp"), "rule", "reason"))
 
 
 def _run_time_text(as_of) -> str:
@@ -119,58 +114,80 @@ def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_alert_batch(spark: SparkSession, folder: str, out_root: str, as_of=RUN_AS_OF,
                     playbook: dict | None = None, recipients=DEFAULT_RECIPIENTS,
-                    quarantine_levels=()) -> DataFrame:
+                    quarantine_levels=(), model_path: str | None = None) -> DataFrame:
     """Run the whole batch job over one folder of tables; returns the summary row.
 
+    Alerts are scored by the rules, or by the saved risk model at ``model_path``.
+
     A run is named by its run time. Running it again, after a failure for
     example, replaces its own rows and no others, and blocks of earlier runs in
     the same output folder are honoured.
     """
+    def work(tables: RunTables) -> tuple[DataFrame, int]:
+        summary = _batch(tables, folder, as_of, playbook, recipients, quarantine_levels, model_path)
+        return summary, summary.first()["processed"]
+
+    return recorded_run(spark, out_root, as_of, work)
+
+
+def recorded_run(spark: SparkSession, out_root: str, as_of, work) -> DataFrame:
+    """Do a run's work (a function of its tables) and append its row to the run statistics, also if it fails.
+
+    ``work`` returns the run's result and how many alerts it processed.
+    """
     use_utc(spark)
     run_id = f"run-{_run_time_text(as_of)}"
-    run_time = as_timestamp(as_of)
-    stats_path = f"{out_root}/run_stats"
+
+    def record(alerts: int, failed: bool) -> None:
+        spark.createDataFrame([(run_id, None, alerts, failed)], RUN_STATS_SCHEMA).withColumn(
+            "run_time", as_timestamp(as_of)).write.mode("append").parquet(f"{out_root}/run_stats")
+
     try:
-        summary = _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarantine_levels)
-        processed_rows = summary.first()["processed"]
-        spark.createDataFrame([(run_id, None, int(processed_rows), False)], RUN_STATS_SCHEMA).withColumn(
-            "run_time", run_time
-        ).write.mode("append").parquet(stats_path)
-        return summary
+        result, alerts = work(RunTables(spark, out_root, run_id))
     except Exception:
-        spark.createDataFrame([(run_id, None, 0, True)], RUN_STATS_SCHEMA).withColumn(
-            "run_time", run_time
-        ).write.mode("append").parquet(stats_path)
+        record(0, True)
         raise
+    record(int(alerts), False)
+    return result
 
 
-def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarantine_levels) -> DataFrame:
-    records = spread(read_table(spark, folder, "alert_records"))
-    feed = read_table(spark, folder, "net_intel")
-    prior_blocks = read_table(spark, folder, "prior_blocks").unionByName(_earlier_blocks(spark, f"{out_root}/blocklist", run_id))
-
-    def part(name: str) -> str:
-        return f"{out_root}/{name}/run_id={run_id}"
+def store_records(tables: RunTables, records: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Parse records once and write them; returns the alerts and the rejected records.
 
-    # One parse, one write: clean and rejected records land in the two
-    # partitions of one table, and each stage reads only its partition.
+    Both lie in one table, partitioned by ``rejected``, so each reader scans only its part.
+    """
     parsed = normalize.parse_records(records, as_of).withColumn("rejected", F.col("reject_reason").isNotNull())
-    stored = _write(parsed, part("records"), partition="rejected")
+    stored = tables.write("records", parsed, partition="rejected")
     rejected = F.col("rejected").cast("boolean")
-    normalized = normalize.canonical_from_parsed(stored.filter(~rejected))
-    rejects = normalize.rejects_from_parsed(stored.filter(rejected))
+    return normalize.canonical_from_parsed(stored.filter(~rejected)), normalize.rejects_from_parsed(stored.filter(rejected))
+
 
+def store_enriched(tables: RunTables, alerts: DataFrame, feed: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Enrich alerts from the feed and write them."""
     # Both enrichment joins read the lookup (one row per distinct address): compute it once.
-    lookup = intel.address_intel(intel.distinct_alert_addresses(normalized), intel.intel_networks(feed)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    enriched = _write(enrich.enrich_with_lookup(normalized, lookup), part("enriched"))
+    lookup = intel.address_intel(intel.distinct_alert_addresses(alerts), intel.intel_networks(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = tables.write("enriched", enrich.enrich_with_lookup(alerts, lookup, extra_columns=extra_columns or []))
     lookup.unpersist()
-    triaged = _write(triage.triage_rules(enriched, as_of, rank=True), part("triaged"))
+    return enriched
+
+
+def respond_to(tables: RunTables, triaged: DataFrame, prior_blocks: DataFrame, as_of, playbook: dict | None = None,
+               recipients=DEFAULT_RECIPIENTS, quarantine_levels=()) -> tuple[DataFrame, DataFrame]:
+    """Write all that follows from triaged alerts; returns the processed alerts and the new blocks.
 
+    The blocklist, the cases and their observables last from run to run: a run
+    adds an address or a case only if no earlier run has it. Processed alerts
+    carry the id of their case, which follows from their content.
+    """
+    before = _blocks_before(tables, prior_blocks)
     book = respond.playbook_with_quarantine(quarantine_levels, playbook) if quarantine_levels else playbook
-    processed = _write(respond.alert_outcomes(triaged, prior_blocks, as_of, book, keep_columns=True), part("processed"))
+    outcomes = respond.alert_outcomes(triaged, before, as_of, book, keep_columns=True)
+    processed = tables.write("processed", cases.with_case_ids(outcomes))
 
+    new_blocks = tables.write("blocklist", respond.block_decisions(triaged, before, as_of, playbook=book))
+    tables.write("merged_blocklist", respond.merge_blocklist(before, new_blocks))
+    opened = tables.add_new("cases", cases.alert_cases(processed, addresses=True), "case_id")
+    tables.write("observables", cases.case_observables(opened))
     responses = {
         "audit": respond.action_audit(processed, as_of),
         "alert_log": respond.alert_log_lines(triaged, as_of, book),
@@ -178,13 +195,23 @@ def _batch(spark, folder, out_root, as_of, run_id, playbook, recipients, quarant
         "outbox": respond.notification_outbox(triaged, as_of, list(recipients), book),
         "tickets": respond.incident_tickets(triaged, as_of, book),
         "quarantine": respond.quarantine_list(triaged, as_of, book),
-        "blocklist": respond.block_decisions(triaged, prior_blocks, as_of, book),
     }
-    written = {name: _write(table, part(name)) for name, table in responses.items()}
+    for name, table in responses.items():
+        tables.write(name, table)
+    export_csv(processed, f"{tables.root}/exports/run={_run_time_text(as_of)}")
+    return processed, new_blocks
 
-    export_csv(processed, f"{out_root}/exports/run={_run_time_text(as_of)}")
 
-    return _write(_summary(records, rejects, processed, written["blocklist"]), part("summary"))
+def _batch(tables, folder, as_of, playbook, recipients, quarantine_levels, model_path) -> DataFrame:
+    spark = tables.spark
+    records = spread(read_table(spark, folder, "alert_records"))
+    scorer = alert_scorer(model_path)
+    normalized, rejects = store_records(tables, records, as_of)
+    enriched = store_enriched(tables, normalized, read_table(spark, folder, "net_intel"))
+    triaged = tables.write("triaged", scorer(enriched, as_of, rank=True))
+    processed, new_blocks = respond_to(tables, triaged, read_table(spark, folder, "prior_blocks"), as_of, playbook, recipients,
+                                       quarantine_levels)
+    return tables.write("summary", _summary(records, rejects, processed, new_blocks))
 
 
 def _summary(records: DataFrame, rejects: DataFrame, processed: DataFrame, new_blocks: DataFrame) -> DataFrame:
@@ -240,6 +267,14 @@ def alert_batch_run(spark, folder, as_of=RUN_AS_OF):
     return run_alert_batch(spark, folder, run_folder(spark, "batch"), as_of)
 
 
+def model_response_run(spark, folder, model_path: str, as_of=RUN_AS_OF):
+    """Run the batch job with a saved risk model as scorer; returns how each alert was answered."""
+    out_root = run_folder(spark, "model-batch")
+    run_alert_batch(spark, folder, out_root, as_of, model_path=model_path)
+    return spark.read.parquet(f"{out_root}/processed").select(
+        "id", "source_ip", "risk_level", "risk_score", "confidence", "priority", "actions_taken", "action_status")
+
+
 def result_export_csv(spark, folder, as_of=RUN_AS_OF):
     """Export processed alerts as CSV into a run-time folder and read it back."""
     use_utc(spark)

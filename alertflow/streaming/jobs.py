@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from alertflow.operators import cases, enrich, feeds, intel, normalize, respond, triage
 from alertflow.operators import model as risk_model
 from alertflow.plans.alerts import DEFAULT_RECIPIENTS, RUN_AS_OF, use_utc
+from alertflow.plans.model import alert_scorer
 from alertflow.session import run_folder
 from alertflow.sources.tables import read_table, stream_table
 
@@ -68,25 +69,36 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_AS_OF,
                      playbook: dict | None = None, max_files_per_trigger: int = 1,
-                     recipients=DEFAULT_RECIPIENTS) -> None:
+                     recipients=DEFAULT_RECIPIENTS, model_path: str | None = None) -> None:
     """Process alert_records as a stream into out_root until drained.
 
+    Alerts are scored by the rules, or by the saved risk model at ``model_path``.
     Tables written per batch: rejects, processed, blocklist_new, audit,
-    alert_log, monitoring, outbox, tickets, quarantine and run_stats (one row
-    per batch, the batch id as run id).
+    alert_log, monitoring, outbox, tickets, quarantine, run_stats (one row
+    per batch, the batch id as run id) and batch_stats (what came in and what
+    became of it). An attempt that fails leaves a row in batch_errors.
     """
     use_utc(spark)
+    scorer = alert_scorer(model_path)
     feed = read_table(spark, folder, "net_intel")
     prior_blocks = read_table(spark, folder, "prior_blocks")
     block_schema = "ip string, alert_id string, blocked_timestamp timestamp, rule string, reason string, batch_id long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            process(batch, batch_id)
+        except Exception as error:
+            failure = batch.sparkSession.createDataFrame([(type(error).__name__,)], "error string").withColumn("failed_at", F.current_timestamp())
+            failure.write.mode("append").parquet(f"{out_root}/batch_errors/batch_id={batch_id}")
+            raise
+
+    def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         parsed, enriched, lookup = _score_batch(batch, feed, as_of)
         parsed = parsed.persist()
         _write_batch(normalize.rejects_from_parsed(parsed), f"{out_root}/rejects", batch_id)
         # Block decisions and outcomes both read the scored batch: score it once.
-        scored = triage.triage_rules(enriched, as_of, rank=False).persist()
+        scored = scorer(enriched, as_of, rank=False).persist()
         earlier_blocks = _earlier(session, f"{out_root}/blocklist_new", batch_id, block_schema).select(
             "ip", "alert_id", F.date_format("blocked_timestamp", "yyyy-MM-dd HH:mm:ss").alias("blocked_timestamp"),
             "rule", "reason",
@@ -112,6 +124,11 @@ def run_alert_stream(spark: SparkSession, folder: str, out_root: str, as_of=RUN_
             f"{out_root}/run_stats",
             batch_id,
         )
+        received = batch.agg(F.current_timestamp().alias("run_time"), F.min("received_at").alias("first_received"),
+                             F.max("received_at").alias("last_received"), F.count(F.lit(1)).alias("alerts_in"))
+        processed_count = F.lit(processed_rows).cast("long")
+        _write_batch(received.filter("alerts_in > 0").withColumns({"rejected": F.col("alerts_in") - processed_count, "processed": processed_count}),
+                     f"{out_root}/batch_stats", batch_id)
         parsed.unpersist()
         scored.unpersist()
         lookup.unpersist()
@@ -127,6 +144,16 @@ def stream_result(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
+def batch_statistics(spark: SparkSession, out_root: str) -> DataFrame:
+    """One row per micro-batch that held records. A replayed batch replaces its
+    row; errors counts its attempts that failed."""
+    errors = _earlier(spark, f"{out_root}/batch_errors", 2**62, "batch_id long").groupBy("batch_id").agg(F.count(F.lit(1)).alias("errors"))
+    return spark.read.parquet(f"{out_root}/batch_stats").withColumn("batch_id", F.col("batch_id").cast("long")).join(
+        errors.withColumn("batch_id", F.col("batch_id").cast("long")), "batch_id", "left").select(
+        "batch_id", "run_time", "first_received", "last_received", "alerts_in", "rejected", "processed",
+        F.coalesce("errors", F.lit(0)).cast("long").alias("errors"))
+
+
 def stream_blocklist_table(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """The durable blocklist after the stream: prior rows plus every batch's new rows."""
     prior = read_table(spark, folder, "prior_blocks")
@@ -216,11 +243,15 @@ def stream_level_counts(spark, folder, as_of=RUN_AS_OF):
     return running_level_counts(spark, out_root)
 
 
-def stream_model_triage(spark, folder, as_of=RUN_AS_OF):
-    """Model scores of streamed alerts, with the model trained on the folder."""
-    from alertflow.plans.model import trained_model
+def stream_run_statistics(spark, folder, as_of=RUN_AS_OF):
+    """What came into each micro-batch of the alert stream, and what became of it."""
+    out_root = run_folder(spark, "alert-stream")
+    run_alert_stream(spark, folder, out_root, as_of)
+    return batch_statistics(spark, out_root)
+
 
-    model_path = trained_model(spark, folder, as_of)["path"]
+def stream_model_triage(spark, folder, model_path: str, as_of=RUN_AS_OF):
+    """Scores of streamed alerts by the saved model at a path."""
     out_root = run_folder(spark, "model-stream")
     run_model_stream(spark, folder, out_root, model_path, as_of)
     return spark.read.parquet(f"{out_root}/predictions").drop("batch_id")
