@@ -44,6 +44,7 @@ from alertflow.llm.text import CHUNK_BYTES, Words, cut_long, slices
 from alertflow.llm.tokens import TokenizerFile, WordTokens, distinct_words
 
 LANE_WORDS = 64
+CACHED_WORDS = 1 << 19  # per vocabulary and worker
 ROWS_AT_ONCE = 512
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -83,7 +84,7 @@ class Vocabulary:
         self.digits = np.array([len(d) for d in digits])
         width = int(self.digits[-1]) + 1
         self.decimal = np.frombuffer(b"".join(d.ljust(width, b"\0") for d in digits), np.uint8).reshape(-1, width)
-        self.words = WordTokens(self.exact_ids)
+        self.words = WordTokens(self.exact_ids, CACHED_WORDS)
 
     def exact_ids(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word after a space; none if they do not give these bytes back."""

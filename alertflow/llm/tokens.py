@@ -72,8 +72,8 @@ class TokenizerFile:
 class WordTokens:
     """Token ids of words, remembered by word hash; starts afresh when full."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, most_words: int = _CACHE_WORDS):
+        self.encode, self.most_words = encode, most_words
         self._clear()
 
     def _clear(self):
@@ -86,7 +86,7 @@ class WordTokens:
         """Places in the cache of distinct sorted keys; word ``sample[i]`` has key i."""
         known, at = lk.found(keys, self.keys)
         if not known.all():
-            if len(self.keys) > _CACHE_WORDS:
+            if len(self.keys) > self.most_words:
                 self._clear()
                 known = np.zeros(len(keys), dtype=bool)
             new = np.flatnonzero(~known)
