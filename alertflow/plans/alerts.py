@@ -408,5 +408,9 @@ def action_combination_top10(spark, folder, as_of=RUN_AS_OF):
     return metrics.action_combinations(AlertStages(spark, folder, as_of).outcomes, top=10)
 
 
-def detection_response_times(spark, folder, as_of=RUN_AS_OF):
-    return metrics.detection_response_times(AlertStages(spark, folder, as_of).processed)
+def detection_response_times(spark, folder, as_of=RUN_AS_OF, triage_time=None, action_time=None):
+    """Mean minutes to triage and to action; both happen at as_of unless their times are given."""
+    processed = AlertStages(spark, folder, as_of).processed
+    given = {"triage_timestamp": triage_time, "action_timestamp": action_time}
+    return metrics.detection_response_times(processed.withColumns(
+        {name: normalize.as_timestamp(value) for name, value in given.items() if value is not None}))
