@@ -45,6 +45,7 @@ from alertflow.llm.tokens import TokenizerFile, WordTokens, distinct_words
 
 LANE_WORDS = 64
 CACHED_WORDS = 1 << 19  # per vocabulary and worker
+JOINED_WORDS = 256
 ROWS_AT_ONCE = 512
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -57,6 +58,34 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+class JoinedWords(WordTokens):
+    """Remembered words of a vocabulary that are tokenized many at a time.
+
+    Words are joined by spaces, which no token spans, and the ids cut where the words
+    end. Where that fails, as for words that a tokenizer does not give back, each word
+    is tokenized by itself.
+    """
+
+    def __init__(self, side: Vocabulary):
+        super().__init__(side.exact_ids, CACHED_WORDS)
+        self.side = side
+
+    def encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        groups = [words[at:at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+        parts = [self._cut(group, np.array(ids, np.uint32)) or super(JoinedWords, self).encoded(group)
+                 for group, ids in zip(groups, self.side.encode([" ".join(group) for group in groups]))]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([sizes for _, sizes in parts])
+
+    def _cut(self, words: list[str], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        data = [b" " + word.encode() for word in words]
+        joined = b"".join(data)
+        if any(word != word.strip() for word in words) or not len(ids) or self.side.joined_bytes(ids) != joined:
+            return None
+        ends, wanted = np.cumsum(self.side.length[ids]), np.cumsum([len(word) for word in data])
+        at = np.searchsorted(ends, wanted)
+        return (ids, np.diff(at, prepend=-1)) if (ends[at] == wanted).all() else None
+
+
 class Vocabulary:
     """The bytes of each token id, and exact token ids of words."""
 
@@ -67,7 +96,7 @@ class Vocabulary:
             model = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             self.bytes = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
                           for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
-            self._encode = lambda words: model.encode(words, num_threads=1)
+            self.encode = lambda words: model.encode(words, num_threads=1)
         else:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
@@ -78,18 +107,23 @@ class Vocabulary:
             self.bytes = [b""] * (1 + max(model.get_vocab().values()))
             for token, i in model.get_vocab().items():
                 self.bytes[i] = bytes(letters[c] for c in token)
-            self._encode = lambda words: [x.ids for x in model.encode_batch([" " + w for w in words], add_special_tokens=False)]
+            self.encode = lambda words: [x.ids for x in model.encode_batch([" " + w for w in words], add_special_tokens=False)]
         self.length = np.array([len(b) for b in self.bytes])
         digits = [str(i).encode() for i in range(len(self.bytes))]
         self.digits = np.array([len(d) for d in digits])
         width = int(self.digits[-1]) + 1
         self.decimal = np.frombuffer(b"".join(d.ljust(width, b"\0") for d in digits), np.uint8).reshape(-1, width)
-        self.words = WordTokens(self.exact_ids, CACHED_WORDS)
+        self.table = pa.array(self.bytes, pa.binary())
+        self.words = JoinedWords(self)
+
+    def joined_bytes(self, ids: np.ndarray) -> bytes:
+        tokens = self.table.take(pa.array(ids))
+        return tokens.buffers()[2].to_pybytes()[:int(self.length[ids].sum())]
 
     def exact_ids(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word after a space; none if they do not give these bytes back."""
         return [ids if b"".join([self.bytes[i] for i in ids]) == b" " + word.encode() else []
-                for word, ids in zip(words, self._encode(words))]
+                for word, ids in zip(words, self.encode(words))]
 
 
 @lru_cache(maxsize=4)

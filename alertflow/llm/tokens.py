@@ -82,6 +82,12 @@ class WordTokens:
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after another, and how many each has."""
+        lists = self.encode(words)
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter((x for ids in lists for x in ids), np.uint32, int(sizes.sum())), sizes
+
     def find(self, words: Words, keys: np.ndarray, sample: np.ndarray) -> np.ndarray:
         """Places in the cache of distinct sorted keys; word ``sample[i]`` has key i."""
         known, at = lk.found(keys, self.keys)
@@ -91,11 +97,10 @@ class WordTokens:
                 known = np.zeros(len(keys), dtype=bool)
             new = np.flatnonzero(~known)
             view = words.data
-            lists = self.encode([view[a:b].tobytes().decode() for a, b in
-                                 zip(words.start[sample[new]].tolist(), words.end[sample[new]].tolist())])
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids, sizes = self.encoded([view[a:b].tobytes().decode() for a, b in
+                                       zip(words.start[sample[new]].tolist(), words.end[sample[new]].tolist())])
             begin = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, np.fromiter((x for ids in lists for x in ids), np.uint32, int(sizes.sum()))])
+            self.ids = np.concatenate([self.ids, ids])
             joined = np.concatenate([self.keys, keys[new]])
             order = np.argsort(joined, kind="stable")
             self.keys = joined[order]
