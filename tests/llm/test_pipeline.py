@@ -27,7 +27,7 @@ def test_every_stage_decides_and_keeps_the_columns(spark, small_folder):
 
 def test_toxic_words_are_learned(spark):
     # Made-up texts; "vile" stands for a toxic word.
-    rows = [(i, f"some plain words {i % 7} here" + " vile" * (i % 5 == 0) + " and more", "en", None) for i in range(600)]
+    rows = [(i, f"some plain words {i % 7} here" + " vile" * (i % 5 == 0) + " and more", "en", f"mine{i}") for i in range(600)]
     docs = spark.createDataFrame([*rows, (900, None, None, None), (901, "", "xx", None)], "doc_id long, text string, lang string, toxicity string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(5, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
@@ -36,6 +36,7 @@ def test_toxic_words_are_learned(spark):
     assert 0 <= scores[900] == scores[901] < 0.5
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 482
+    assert all(r.toxicity == f"mine{r.doc_id}" for r in kept.filter("doc_id < 600").collect())
 
 
 def test_all_labels_outside_the_training_set_the_thresholds(spark):
