@@ -53,7 +53,9 @@ def prior_block_ips(prior_blocks: DataFrame) -> DataFrame:
 
 
 def _with_key(triaged: DataFrame) -> DataFrame:
-    return triaged if "alert_key" in triaged.columns else triaged.withColumn("alert_key", alert_key())
+    """Alerts with their content key; without a run time, all belong to one run."""
+    missing = {"alert_key": alert_key(), "triage_timestamp": F.lit(None).cast("timestamp")}
+    return triaged.withColumns({name: value for name, value in missing.items() if name not in triaged.columns})
 
 
 def block_owners(triaged: DataFrame, prior_blocks: DataFrame, playbook: dict | None = None) -> DataFrame:
@@ -62,6 +64,8 @@ def block_owners(triaged: DataFrame, prior_blocks: DataFrame, playbook: dict | N
     Eligible rows have block_ip in their playbook, a source that is not
     exempt and not already on the prior blocklist. The owner is the first
     eligible row in queue order; exact ties go to the smaller content key.
+    Rows of several runs, told apart by triage_timestamp, may be given
+    together: the earliest run that can block an address does.
     """
     actions = known_actions(playbook_actions(F.col("risk_level"), playbook))
     eligible = (
@@ -73,6 +77,7 @@ def block_owners(triaged: DataFrame, prior_blocks: DataFrame, playbook: dict | N
     return eligible.groupBy("source_ip").agg(
         F.min(
             F.struct(
+                F.col("triage_timestamp"),
                 F.col("priority"),
                 (-F.col("risk_score")).alias("neg_score"),
                 F.col("timestamp"),
@@ -82,7 +87,7 @@ def block_owners(triaged: DataFrame, prior_blocks: DataFrame, playbook: dict | N
                 F.col("risk_level"),
             )
         ).alias("o")
-    )
+    ).withColumn("triage_timestamp", F.col("o.triage_timestamp"))
 
 
 def block_decisions(triaged: DataFrame, prior_blocks: DataFrame, as_of, playbook: dict | None = None) -> DataFrame:
@@ -112,7 +117,7 @@ def block_status(triaged: DataFrame, prior_blocks: DataFrame, playbook: dict | N
     alert that owns its new block. The two sets are disjoint by construction."""
     prior = prior_block_ips(prior_blocks).withColumn("_prior", F.lit(True))
     owners = block_owners(triaged, prior_blocks, playbook).select(
-        "source_ip", F.col("o.alert_key").alias("_owner_key")
+        "source_ip", F.col("o.alert_key").alias("_owner_key"), F.col("triage_timestamp").alias("_owner_at")
     )
     return prior.unionByName(owners, allowMissingColumns=True)
 
@@ -134,7 +139,7 @@ def alert_outcomes(triaged: DataFrame, prior_blocks: DataFrame, as_of, playbook:
     outcome = (
         F.when(~has_block, F.lit(None).cast("string"))
         .when(net.block_exempt(F.col("source_ip")), F.lit(SKIPPED))
-        .when(F.col("_owner_key") == F.col("alert_key"), F.lit(BLOCKED))
+        .when((F.col("_owner_key") == F.col("alert_key")) & F.col("_owner_at").eqNullSafe(F.col("triage_timestamp")), F.lit(BLOCKED))
         .otherwise(F.lit(ALREADY_BLOCKED))
     )
     with_outcome = joined.withColumn("block_outcome", outcome).withColumn(
@@ -149,8 +154,9 @@ def alert_outcomes(triaged: DataFrame, prior_blocks: DataFrame, as_of, playbook:
             F.when(F.size(F.col("actions_taken")) > 0, F.lit("Completed")).otherwise(F.lit("Failed")),
         )
         .withColumn("action_timestamp", as_timestamp(as_of))
-        .withColumn("source_blocked", F.col("_prior").isNotNull() | F.col("_owner_key").isNotNull())
-        .drop("_prior", "_owner_key")
+        .withColumn("source_blocked", F.col("_prior").isNotNull() | (
+            F.col("_owner_key").isNotNull() & ~F.coalesce(F.col("_owner_at") > F.col("triage_timestamp"), F.lit(False))))
+        .drop("_prior", "_owner_key", "_owner_at")
     )
     if keep_columns:
         return result
@@ -167,6 +173,7 @@ def action_audit(outcomes: DataFrame, as_of) -> DataFrame:
     gives.
     """
     exploded = outcomes.select(
+        as_timestamp(as_of).alias("timestamp"),
         F.col("id").alias("alert_id"),
         "source_ip",
         "block_outcome",
@@ -178,7 +185,7 @@ def action_audit(outcomes: DataFrame, as_of) -> DataFrame:
         .otherwise(F.concat(F.lit("Ran "), F.col("action"), F.lit(" for alert "), F.col("alert_id")))
     )
     return exploded.select(
-        as_timestamp(as_of).alias("timestamp"),
+        "timestamp",
         "alert_id",
         (F.col("_pos") + 1).cast("int").alias("step"),
         "action",

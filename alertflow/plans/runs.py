@@ -23,7 +23,7 @@ from __future__ import annotations
 
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow.operators import cases, enrich, intel, normalize, respond
@@ -34,27 +34,25 @@ from alertflow.session import run_folder
 from alertflow.sources.run_tables import RunTables
 from alertflow.sources.tables import read_table, spread
 
-RUN_STATS_SCHEMA = "run_id string, run_time timestamp, alerts_processed bigint, failed boolean"
-
-
 BLOCK_SCHEMA = "ip string, alert_id string, blocked_timestamp timestamp, rule string, reason string"
 
 
-def _blocks_before(tables: RunTables, prior_blocks: DataFrame) -> DataFrame:
+def blocks_before(tables: RunTables, prior_blocks: DataFrame) -> DataFrame:
     """The blocklist as this run finds it: the given one and the blocks of earlier runs."""
     return prior_blocks.unionByName(tables.earlier("blocklist", BLOCK_SCHEMA).select(
         "ip", "alert_id", F.date_format("blocked_timestamp", "yyyy-MM-dd HH:mm:ss").alias("blocked_timestamp"), "rule", "reason"))
 
 
-def _run_time_text(as_of) -> str:
+def run_time_text(as_of) -> str:
     text = str(as_of)
     return text.replace(" ", "T").replace(":", "-")
 
 
-def export_csv(processed: DataFrame, folder: str) -> None:
+def export_csv(processed: DataFrame, folder: str, run: Column | None = None) -> None:
     """Write processed alerts as headed CSV; lists are comma-joined text and
     an empty factor list reads 'None'. Quotes are doubled (RFC 4180) and
-    blanks around values are kept, so any text reads back unchanged."""
+    blanks around values are kept, so any text reads back unchanged. With
+    ``run``, each of its values gets a folder of its own, replaced if it exists."""
     rendered = processed.select(
         "id",
         F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
@@ -69,9 +67,12 @@ def export_csv(processed: DataFrame, folder: str) -> None:
         .alias("risk_factors"),
         F.array_join(F.col("actions_taken"), ", ").alias("actions_taken"),
         "action_status",
+        *([run.alias("run")] if run is not None else []),
     )
     (
         rendered.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if run is None else "dynamic")
+        .partitionBy(*([] if run is None else ["run"]))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -131,19 +132,20 @@ def run_alert_batch(spark: SparkSession, folder: str, out_root: str, as_of=RUN_A
 
 
 def recorded_run(spark: SparkSession, out_root: str, as_of, work) -> DataFrame:
-    """Do a run's work (a function of its tables) and append its row to the run statistics, also if it fails.
+    """Do a run's work (a function of its tables) and add its row to the run statistics, also if it fails.
 
-    ``work`` returns the run's result and how many alerts it processed.
+    ``work`` returns the run's result and how many alerts it processed. A
+    repeated run replaces its row; that of a failed attempt stays beside it.
     """
     use_utc(spark)
-    run_id = f"run-{_run_time_text(as_of)}"
+    tables = RunTables(spark, out_root, f"run-{run_time_text(as_of)}")
 
     def record(alerts: int, failed: bool) -> None:
-        spark.createDataFrame([(run_id, None, alerts, failed)], RUN_STATS_SCHEMA).withColumn(
-            "run_time", as_timestamp(as_of)).write.mode("append").parquet(f"{out_root}/run_stats")
+        add_run_statistics(tables.root, spark.createDataFrame([(tables.run_id, alerts, failed)], "run_id string, alerts_processed bigint, failed boolean")
+                           .withColumn("run_time", as_timestamp(as_of)))
 
     try:
-        result, alerts = work(RunTables(spark, out_root, run_id))
+        result, alerts = work(tables)
     except Exception:
         record(0, True)
         raise
@@ -151,6 +153,11 @@ def recorded_run(spark: SparkSession, out_root: str, as_of, work) -> DataFrame:
     return result
 
 
+def add_run_statistics(root: str, runs: DataFrame) -> None:
+    """Put runs (run_id, run_time, alerts_processed, failed) into the run statistics, each in place of its like."""
+    runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "failed").parquet(f"{root}/run_stats")
+
+
 def store_records(tables: RunTables, records: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """Parse records once and write them; returns the alerts and the rejected records.
 
@@ -179,7 +186,7 @@ def respond_to(tables: RunTables, triaged: DataFrame, prior_blocks: DataFrame, a
     adds an address or a case only if no earlier run has it. Processed alerts
     carry the id of their case, which follows from their content.
     """
-    before = _blocks_before(tables, prior_blocks)
+    before = blocks_before(tables, prior_blocks)
     book = respond.playbook_with_quarantine(quarantine_levels, playbook) if quarantine_levels else playbook
     outcomes = respond.alert_outcomes(triaged, before, as_of, book, keep_columns=True)
     processed = tables.write("processed", cases.with_case_ids(outcomes))
@@ -187,7 +194,7 @@ def respond_to(tables: RunTables, triaged: DataFrame, prior_blocks: DataFrame, a
     new_blocks = tables.write("blocklist", respond.block_decisions(triaged, before, as_of, playbook=book))
     tables.write("merged_blocklist", respond.merge_blocklist(before, new_blocks))
     opened = tables.add_new("cases", cases.alert_cases(processed, addresses=True), "case_id")
-    tables.write("observables", cases.case_observables(opened))
+    tables.write("observables", cases.case_observables(opened, keep=["opened_at"]))
     responses = {
         "audit": respond.action_audit(processed, as_of),
         "alert_log": respond.alert_log_lines(triaged, as_of, book),
@@ -198,7 +205,6 @@ def respond_to(tables: RunTables, triaged: DataFrame, prior_blocks: DataFrame, a
     }
     for name, table in responses.items():
         tables.write(name, table)
-    export_csv(processed, f"{tables.root}/exports/run={_run_time_text(as_of)}")
     return processed, new_blocks
 
 
@@ -211,6 +217,7 @@ def _batch(tables, folder, as_of, playbook, recipients, quarantine_levels, model
     triaged = tables.write("triaged", scorer(enriched, as_of, rank=True))
     processed, new_blocks = respond_to(tables, triaged, read_table(spark, folder, "prior_blocks"), as_of, playbook, recipients,
                                        quarantine_levels)
+    export_csv(processed, f"{tables.root}/exports/run={run_time_text(as_of)}")
     return tables.write("summary", _summary(records, rejects, processed, new_blocks))
 
 
@@ -249,7 +256,7 @@ def run_report(spark: SparkSession, stats_path: str) -> DataFrame:
     A run id that was recorded more than once (a replayed micro-batch)
     counts once.
     """
-    stats = spark.read.parquet(stats_path).dropDuplicates(["run_id", "failed"])
+    stats = spark.read.parquet(stats_path).withColumn("failed", F.col("failed").cast("boolean")).dropDuplicates(["run_id", "failed"])
     return stats.agg(
         F.coalesce(F.sum(F.when(~F.col("failed"), 1).otherwise(0)), F.lit(0)).cast("long").alias("successful_runs"),
         F.coalesce(F.sum(F.when(~F.col("failed"), F.col("alerts_processed")).otherwise(0)), F.lit(0)).cast("long")
@@ -279,7 +286,7 @@ def result_export_csv(spark, folder, as_of=RUN_AS_OF):
     """Export processed alerts as CSV into a run-time folder and read it back."""
     use_utc(spark)
     stages = AlertStages(spark, folder, as_of)
-    target = f"{run_folder(spark, 'export')}/run={_run_time_text(as_of)}"
+    target = f"{run_folder(spark, 'export')}/run={run_time_text(as_of)}"
     export_csv(stages.processed, target)
     return read_export_csv(spark, target)
 
