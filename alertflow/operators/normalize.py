@@ -9,6 +9,8 @@ so every input record lands in exactly one of the two outputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,8 +126,8 @@ def _rows_where(parsed: DataFrame, keep: Column, columns: list[Column]) -> DataF
     return parsed.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
-def canonical_from_parsed(parsed: DataFrame) -> DataFrame:
-    return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in schemas.CANONICAL_COLUMNS])
+def canonical_from_parsed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _rows_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in (*schemas.CANONICAL_COLUMNS, *keep)])
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:

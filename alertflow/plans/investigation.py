@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from alertflow import schemas
+from alertflow.functions import net
+from alertflow.operators import feeds as feed_records
 from alertflow.operators import investigate, normalize
 from alertflow.operators.normalize import as_timestamp
 from alertflow.plans import feeds
-from alertflow.plans.alerts import RUN_AS_OF, AlertStages, blocklist_merge
+from alertflow.plans.alerts import RUN_AS_OF, AlertStages, blocklist_merge, use_utc
+from alertflow.sources.tables import read_optional_table, read_table, spread
 
 
 def source_alert_sessions(spark, folder, as_of=RUN_AS_OF, gap_minutes: float = 30):
@@ -26,3 +30,22 @@ def intel_refresh_retriage(spark, folder, as_of=RUN_AS_OF, cutoff: str = "2025-0
     stages = AlertStages(spark, folder, as_of)
     known = stages.feed.filter(F.col("updated_at") <= as_timestamp(cutoff))
     return investigate.changed_by_feed(normalize.dedup_alerts(stages.normalized), known, stages.feed, as_of)
+
+
+def alert_volume_spikes(spark, folder, factor: float = 3, min_alerts: int = 5):
+    """Hours in which an event type raised far more alerts than in the week before, and the source behind most of them."""
+    use_utc(spark)
+    # Without a run time, alerts that name no event time keep none.
+    alerts = normalize.normalize_alerts(spread(read_table(spark, folder, "alert_records")), F.lit(None))
+    return investigate.volume_spikes(alerts, factor, min_alerts)
+
+
+def incident_evidence(spark, folder, as_of=RUN_AS_OF, window_minutes: float = 15):
+    """What the SIEM and the endpoints saw of each High alert's source around that time."""
+    high = AlertStages(spark, folder, as_of).scored.filter("risk_level = 'High'").select(*schemas.CANONICAL_COLUMNS).distinct()
+    valid = net.classify_distinct(high.select("source_ip"), "source_ip").filter("version is not null")
+    alerts = high.withColumn("alert_key", normalize.alert_key()).join(valid.select("source_ip"), "source_ip", "left_semi")
+    items = feed_records.scan_siem_pages(read_optional_table(spark, folder, "siem_pages")).withColumn("_item_key", feed_records.siem_item_key())
+    siem = feed_records.flatten_siem(items.dropDuplicates(["_item_key"]), as_of)
+    events = feed_records.score_endpoint(feed_records.flatten_endpoint(read_optional_table(spark, folder, "endpoint_lines"), as_of))
+    return investigate.evidence_for(alerts, siem, events.dropDuplicates(["raw_log"]), window_minutes)

@@ -83,3 +83,46 @@ def test_times_of_triage_and_action_can_be_given(spark, small_folder):
     base = alerts.detection_response_times(spark, small_folder).first()
     later = alerts.detection_response_times(spark, small_folder, triage_time="2025-07-01 00:10:00", action_time="2025-07-01 01:00:00").first()
     assert abs(later[0] - base[0] - 10) < 1e-6 and abs(later[1] - base[1] - 60) < 1e-6
+
+
+def test_spikes_equal_a_walk_over_all_hours(spark):
+    rng = random.Random(3)
+    rows = [("a", "scan", h * 3600 + i) for h in range(400) for i in range(rng.choice([0, 0, 1, 2, 3, 12]))]
+    rows += [(s, "rare", 300 * 3600 + i) for s in ("y", "x") for i in range(3)] + [("x", "early", i) for i in range(50)]
+    table = scored_alerts(spark, [(s, t, kind, ["T"], "Low", 1.0) for s, kind, t in rows + rows[:200]]).withColumn("timestamp", F.col("timestamp"))
+    want = set()
+    for kind in ("scan", "rare", "early"):
+        counts = [sum(k == kind and t // 3600 == h for _, k, t in rows) for h in range(401)]
+        for h in range(168, 401):
+            week = counts[h - 168:h]
+            n, total, squares = counts[h], sum(week), sum(c * c for c in week)
+            if n >= 5 and 168 * n > total and (168 * n - total) ** 2 > 9 * (168 * squares - total ** 2):
+                want.add((kind, START + timedelta(hours=h), n, round(total / 168, 9)))
+    got = investigate.volume_spikes(table).collect()
+    assert {(r.event_type, r.hour, r.alerts, round(r.expected, 9)) for r in got} == want and len(got) == len(want)
+    assert [(r.top_source, r.top_source_alerts, r.deviation) for r in got if r.event_type == "rare"] == [("x", 3, 0.0)]
+
+
+def test_a_count_exactly_at_the_limit_is_no_spike(spark):
+    # 84 hours of 4 and 84 of 0: mean 2 and deviation 2, so the limit is 8 at a factor of 3.
+    base = [("a", h * 3600 + i, "scan", ["T"], "Low", 1.0) for h in range(0, 168, 2) for i in range(4)]
+    at = lambda n: [("a", 168 * 3600 + i, "scan", ["T"], "Low", 1.0) for i in range(n)]
+    assert investigate.volume_spikes(scored_alerts(spark, base + at(8))).count() == 0
+    assert [(r.expected, r.deviation) for r in investigate.volume_spikes(scored_alerts(spark, base + at(9))).collect()] == [(2.0, 2.0)]
+
+
+def test_evidence_equals_comparing_every_pair(spark):
+    rng = random.Random(4)
+    some = lambda n: [(START + timedelta(seconds=rng.randrange(0, 40000, 300)), rng.choice("abc"), rng.choice("abcd"), rng.randrange(100)) for _ in range(n)]
+    asked, siem, events = some(80), some(150), some(150)
+    schema = "timestamp timestamp, source_ip string, destination_ip string, endpoint_risk_score int"
+    alerts = spark.createDataFrame([(f"k{i}", f"id{i}", a[0], a[1]) for i, a in enumerate(asked)], "alert_key string, id string, timestamp timestamp, source_ip string")
+    for minutes in (0, 15, 240):
+        near = lambda a, rows: [r for r in rows if a[1] in r[1:3] and abs(r[0] - a[0]) <= timedelta(minutes=minutes)]
+        want = []
+        for i, a in enumerate(asked):
+            s, e = near(a, siem), near(a, events)
+            times = [r[0] for r in s + e]
+            want.append((f"k{i}", f"id{i}", a[0], a[1], len(s), len(e), min(times, default=None), max(times, default=None), max((r[3] for r in e), default=None)))
+        got = investigate.evidence_for(alerts, spark.createDataFrame(siem, schema), spark.createDataFrame(events, schema), minutes)
+        assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
