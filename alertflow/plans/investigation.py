@@ -8,9 +8,11 @@ from alertflow import schemas
 from alertflow.functions import net
 from alertflow.operators import feeds as feed_records
 from alertflow.operators import investigate, normalize
+from alertflow.operators import spread as spread_inside
 from alertflow.operators.normalize import as_timestamp
 from alertflow.plans import feeds
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages, blocklist_merge, use_utc
+from alertflow.session import checkpoint_root
 from alertflow.sources.tables import read_optional_table, read_table, spread
 
 
@@ -49,3 +51,10 @@ def incident_evidence(spark, folder, as_of=RUN_AS_OF, window_minutes: float = 15
     siem = feed_records.flatten_siem(items.dropDuplicates(["_item_key"]), as_of)
     events = feed_records.score_endpoint(feed_records.flatten_endpoint(read_optional_table(spark, folder, "endpoint_lines"), as_of))
     return investigate.evidence_for(alerts, siem, events.dropDuplicates(["raw_log"]), window_minutes)
+
+
+def compromise_spread(spark, folder, as_of=RUN_AS_OF):
+    """Internal addresses that an intruder could have reached from blocked ones, so that responders know what to isolate."""
+    checkpoint_root(spark)
+    blocked = investigate.blocked_public_addresses(blocklist_merge(spark, folder, as_of), as_of)
+    return spread_inside.reached_hosts(feeds.endpoint_alert_ingest(spark, folder, as_of), blocked)

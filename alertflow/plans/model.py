@@ -9,13 +9,14 @@ timed apart from scoring.
 
 from __future__ import annotations
 
+import datetime
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow.operators import model as risk_model
-from alertflow.operators import triage
+from alertflow.operators import enrich, normalize, triage
 from alertflow.operators.normalize import as_timestamp
 from alertflow.operators.ordering import rank_by
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages
@@ -222,3 +223,50 @@ def model_triage(spark, folder, model_path: str, as_of=RUN_AS_OF):
     """The analyst queue by the saved model at a path."""
     triaged = triage_with_model(AlertStages(spark, folder, as_of).enriched, model_path, as_of)
     return triaged.select("id", "risk_level", "risk_score", "triage_timestamp", "confidence", "priority", "queue_rank")
+
+
+def retraining_gain(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
+    """Week by week, how well the first week's model and one trained on all earlier weeks predict the rules' levels.
+
+    ``rows`` are triaged alerts with received_at; weeks count from the earliest
+    one's day. They are written once by week, and each model trains on rows in
+    an order that their content gives, so later weeks change no earlier result.
+    """
+    day = F.to_date("received_at")
+    start = rows.agg(F.min(day)).first()[0]
+    if start is None:
+        return spark.createDataFrame([], GAIN_SCHEMA)
+    path = f"{out_root}/weeks"
+    columns = list(dict.fromkeys([*risk_model.CATEGORICAL_FEATURES, *risk_model.NUMERIC_FEATURES, *risk_model.BOOLEAN_FEATURES, "risk_level"]))
+    rows.select(*columns, F.floor(F.date_diff(day, F.lit(start)) / 7).cast("int").alias("week")).write.partitionBy("week").parquet(path)
+    weeks = spark.read.parquet(path)
+    sizes = {row["week"]: row["count"] for row in weeks.groupBy("week").count().collect()}
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def trained_before(week: int):
+        known = weeks.filter(F.col("week") < week).withColumn("_order", F.xxhash64(*columns))
+        in_order = known.repartition(parts, "_order").sortWithinPartitions("_order", *columns).select(*columns)
+        return risk_model.train(in_order, risk_model.fit_encoder(known))
+
+    def hits(model, week: int) -> int:
+        return risk_model.predict(model, weeks.filter(F.col("week") == week)).filter("predicted_level = risk_level").count()
+
+    first, gains = trained_before(1), []
+    for week in sorted(set(sizes) - {0}):
+        earlier = [w for w in sizes if w < week]
+        retrained = first if earlier == [0] else trained_before(week)
+        accuracy = [hits(model, week) / sizes[week] for model in dict.fromkeys([first, retrained])]
+        gains.append((start + datetime.timedelta(weeks=week), sum(sizes[w] for w in earlier), sizes[week], accuracy[0], accuracy[-1]))
+    return spark.createDataFrame(gains, GAIN_SCHEMA)
+
+
+GAIN_SCHEMA = "week_start date, train_rows bigint, test_rows bigint, first_accuracy double, retrained_accuracy double"
+
+
+def model_retraining_gain(spark, folder, as_of=RUN_AS_OF):
+    """Whether retraining the risk model on newer alerts beats keeping the first one."""
+    stages = AlertStages(spark, folder, as_of)
+    alerts = normalize.canonical_from_parsed(stages.parsed, keep=["received_at"])
+    enriched = enrich.enrich_with_lookup(alerts, stages.enrich_lookup, extra_columns=["received_at"])
+    out_root = run_folder(spark, "retraining")
+    return retraining_gain(spark, triage.triage_rules(enriched, as_of, rank=False), out_root)

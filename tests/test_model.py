@@ -57,3 +57,17 @@ def test_unseen_category_and_missing_inputs(spark, folder):
     assert levels == {("Medium", 50.0)}
     with pytest.raises(Exception):
         risk_model.load(os.path.join(info["path"], "missing"))
+
+
+def test_later_weeks_change_no_earlier_comparison(spark, small_folder, scratch_dir):
+    from alertflow.operators import enrich, normalize, triage
+    from alertflow.plans import alerts
+
+    stages = alerts.AlertStages(spark, small_folder)
+    received = normalize.canonical_from_parsed(stages.parsed, keep=["received_at"])
+    rows = triage.triage_rules(enrich.enrich_with_lookup(received, stages.enrich_lookup, extra_columns=["received_at"]), alerts.RUN_AS_OF, rank=False)
+    whole = model.retraining_gain(spark, rows, f"{scratch_dir}/whole").orderBy("week_start").collect()
+    early = model.retraining_gain(spark, rows.filter("received_at < '2025-06-22'"), f"{scratch_dir}/early").orderBy("week_start").collect()
+    assert len(early) == 2 and early == whole[:2] and len(whole) == 4
+    assert whole[0].first_accuracy == whole[0].retrained_accuracy
+    assert sum(r.test_rows for r in whole) + whole[0].train_rows == rows.count()
