@@ -105,3 +105,24 @@ def test_wide_csv_files_and_repeated_header_names(spark, scratch_dir):
     records, failures = read_csv_alert_files(spark, folder)
     assert sorted((r["id"], r["severity"]) for r in records.collect()) == [("A-1", "High"), ("A-2", "Low")]
     assert failures.count() == 0
+
+
+def test_ingest_keeps_rejects_and_failed_files(spark, scratch_dir):
+    from alertflow.plans import exports
+
+    # Made-up files, some of them broken on purpose.
+    files = {"json": {"a.json": json.dumps(ALERTS), "b.json": "[{cut", "c.json": json.dumps([{"id": "Z"}, 5])},
+             "csv": {"a.csv": "id,src_port\nA,80\nB,many\n", "b.csv": "x,y\n1,2\n"}}
+    want = {"json": ({"A-1", "A-3", "Z"}, ["A-2"], [("b.json", 0), ("c.json", 1)]), "csv": ({"A"}, ["B"], [("b.csv", 0)])}
+    for kind, texts in files.items():
+        folder, out = os.path.join(scratch_dir, kind), os.path.join(scratch_dir, f"{kind}-out")
+        os.makedirs(folder)
+        for name, text in texts.items():
+            with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+                handle.write(text)
+        for _ in range(2):
+            alerts = exports.ingest_files(spark, folder, out, kind, AS_OF)
+        rejected = spark.read.parquet(f"{out}/records").filter("rejected = 'true'")
+        failed = spark.read.parquet(f"{out}/failed_files").collect()
+        assert ({r.id for r in alerts.collect()}, [r.raw_id for r in rejected.collect()],
+                sorted((os.path.basename(r.source_file), r.readable_records) for r in failed)) == want[kind]
