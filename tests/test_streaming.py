@@ -33,10 +33,10 @@ def test_stream_matches_batch_across_batches_and_restart(spark, small_folder, sc
     folder = os.path.join(scratch_dir, "tables")
     files, staging, table = _split_folder(spark, small_folder, folder, parts=4, keep=2)
     out_root = os.path.join(scratch_dir, "stream")
-    jobs.run_alert_stream(spark, folder, out_root)
+    jobs.run_alert_stream(spark, folder, out_root, max_files_per_trigger=1)
     for f in files[2:]:
         shutil.copy(os.path.join(staging, f), os.path.join(table, f))
-    jobs.run_alert_stream(spark, folder, out_root)
+    jobs.run_alert_stream(spark, folder, out_root, max_files_per_trigger=1)
     streamed = jobs.stream_result(spark, out_root)
     batch = alerts.alert_outcomes(spark, small_folder)
     assert streamed.count() == batch.count()
@@ -53,7 +53,7 @@ def test_level_counts_and_cases_stream(spark, small_folder, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
     _split_folder(spark, small_folder, folder, parts=3)
     out_root = os.path.join(scratch_dir, "levels")
-    jobs.run_level_count_stream(spark, folder, out_root)
+    jobs.run_level_count_stream(spark, folder, out_root, max_files_per_trigger=1)
     got = {r["risk_level"]: r["alerts"] for r in jobs.running_level_counts(spark, out_root).collect()}
     want = {r["risk_level"]: r["alerts"] for r in alerts.risk_level_counts(spark, small_folder).collect()}
     assert got == want
@@ -76,3 +76,13 @@ def test_stream_writes_response_tables(spark, small_folder, scratch_dir):
     audit_before = spark.read.parquet(f"{out_root}/audit").count()
     jobs.run_alert_stream(spark, small_folder, out_root)
     assert spark.read.parquet(f"{out_root}/audit").count() == audit_before
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, small_folder, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    _split_folder(spark, small_folder, folder, parts=5)
+    out_root = os.path.join(scratch_dir, "levels")
+    jobs.run_level_count_stream(spark, folder, out_root)
+    assert spark.read.parquet(f"{out_root}/level_counts").select("batch_id").distinct().count() == 1
+    got = {r["risk_level"]: r["alerts"] for r in jobs.running_level_counts(spark, out_root).collect()}
+    assert got == {r["risk_level"]: r["alerts"] for r in alerts.risk_level_counts(spark, small_folder).collect()}
