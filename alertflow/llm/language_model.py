@@ -229,11 +229,11 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     pairs = _short_contexts(docs.filter("learned"))
     # Ranges of contexts with about equal work, cut where the two last context bytes change.
     weight = np.cumsum(pairs.T.reshape(-1).astype(np.float64) ** 0.6)
-    parts = lk.shuffle_partitions(docs)
+    parts = lk.block_count(docs)
     cuts = np.unique(np.searchsorted(weight, weight[-1] * np.arange(1, parts) / parts)) if weight[-1] else np.zeros(0, np.int64)
     edges = cuts.astype(np.uint64) << np.uint64(48)
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
-    blocks = lk.in_blocks(docs)
+    blocks = lk.in_blocks(docs, parts)
     answers = (blocks.groupBy(lk.BLOCK).applyInArrow(_ask(edges, parts), lk.ARRAYS)
                .groupBy("part").applyInArrow(lambda table: _answer(shared.value, len(edges) + 1)(table), lk.ARRAYS))
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -12,8 +12,9 @@ text. Here documents are dealt into blocks, and
 
 A key sends at most one entry per block however often it occurs, so frequent
 keys do not make any range larger than another. The blocks and ranges number
-as many as the session's shuffle partitions: set those so that a partition of
-text fits in a task's memory, as for any other job.
+as many as the session's shuffle partitions, or more where these would hold too
+much text: a task then works through several blocks, one after another, so its
+memory does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+BLOCK_BYTES = 16 * 2**20
 ARRAYS = "block int, part int, keys binary, extra binary"
 _ARROW = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("extra", pa.binary())])
 
@@ -32,10 +34,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Deal rows into blocks by their key; adds the column ``_block``."""
-    parts = shuffle_partitions(docs)
-    return docs.withColumn(BLOCK, F.pmod(F.xxhash64(F.col(key)), F.lit(parts)).cast("int")).repartition(parts, BLOCK)
+def block_count(docs: DataFrame) -> int:
+    """How many blocks keep the text of each near BLOCK_BYTES or below; reads the length of every text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(docs), -(-size // BLOCK_BYTES))
+
+
+def in_blocks(docs: DataFrame, count: int, key: str = "doc_id") -> DataFrame:
+    """Deal rows into ``count`` blocks by their key; adds the column ``_block``."""
+    return docs.withColumn(BLOCK, F.pmod(F.xxhash64(F.col(key)), F.lit(count)).cast("int")).repartition(shuffle_partitions(docs), BLOCK)
 
 
 def block_id(table: pa.Table) -> int:

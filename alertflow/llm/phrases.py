@@ -172,8 +172,9 @@ def _counted(table: pa.Table, answers: pa.Table) -> pa.Table:
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Phrases of 1 to 4 words that occur ``min_count`` times or more in a language, and all its words: lang, phrase, a."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    blocks = lk.in_blocks(docs.select("text", lang, F.monotonically_increasing_id().alias("row")), "row")
-    known = (blocks.groupBy(lk.BLOCK).applyInArrow(_ask(lk.shuffle_partitions(docs)), lk.ARRAYS)
+    parts = lk.block_count(docs)
+    blocks = lk.in_blocks(docs.select("text", lang, F.monotonically_increasing_id().alias("row")), parts, "row")
+    known = (blocks.groupBy(lk.BLOCK).applyInArrow(_ask(parts), lk.ARRAYS)
              .groupBy("part").applyInArrow(_frequent(min_count), lk.ARRAYS))
     counted = blocks.groupBy(lk.BLOCK).cogroup(known.groupBy("block")).applyInArrow(_counted, "lang string, phrase string, a long")
     return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).filter(F.col("phrase").isNull() | (F.col("a") >= min_count))

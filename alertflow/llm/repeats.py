@@ -212,7 +212,8 @@ def _without(words, gone: np.ndarray, lost: np.ndarray, texts: pa.ChunkedArray,
 def _cleaned(docs: DataFrame, window: int, schema: T.StructType, with_text: bool) -> DataFrame:
     if window < PERIOD + 4:
         raise ValueError(f"a window needs {PERIOD + 4} words or more")
-    blocks, parts = lk.in_blocks(docs), lk.shuffle_partitions(docs)
+    parts = lk.block_count(docs)
+    blocks = lk.in_blocks(docs, parts)
     shared = (blocks.groupBy(lk.BLOCK).applyInArrow(_ask_anchors(window, parts), lk.ARRAYS)
               .groupBy("part").applyInArrow(_shared_anchors, lk.ARRAYS))
     first = (blocks.groupBy(lk.BLOCK).cogroup(shared.groupBy("block")).applyInArrow(_ask_windows(window, parts), lk.ARRAYS)

@@ -223,7 +223,8 @@ def _groups(docs: DataFrame, threshold: int, size: int = SHINGLE) -> DataFrame:
     ids = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select(F.struct("doc_id", ROW).cast(f"struct<doc_id:{ids},{ROW}:bigint>").alias("doc_id"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks, parts = lk.in_blocks(docs.select("doc_id", "text")), lk.shuffle_partitions(docs)
+    parts = lk.block_count(docs)
+    blocks = lk.in_blocks(docs.select("doc_id", "text"), parts)
     shared = (blocks.groupBy(lk.BLOCK).applyInArrow(_ask(size, parts), lk.ARRAYS)
               .groupBy("part").applyInArrow(_shared, lk.ARRAYS))
     profiles = saved(blocks.groupBy(lk.BLOCK).cogroup(shared.groupBy("block")).applyInArrow(

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from alertflow.llm import phrases
+from alertflow.llm import lookups, phrases
 
 
 def direct(rows, min_count, most):
@@ -55,3 +55,14 @@ def test_a_long_text_counts_like_short_ones(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_blocks_grow_in_number_not_in_size(spark, monkeypatch):
+    """Made-up texts that hold more than the session's partitions should take at once."""
+    rng = random.Random(5)
+    rows = [(" ".join(rng.choice(["ab cd", "ef", "gh ij kl", "m,n"]) for _ in range(60)), "en") for _ in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    monkeypatch.setattr(lookups, "BLOCK_BYTES", 1000)
+    blocks = lookups.block_count(docs)
+    assert blocks == -(-sum(len(text) for text, _ in rows) // 1000) > lookups.shuffle_partitions(docs)
+    assert sorted(map(tuple, phrases.collocations(docs, 8, 60).collect())) == direct(rows, 8, 60)
