@@ -28,6 +28,14 @@ def test_split_sizes_per_label(spark, folder):
     assert sorted(split.collect()) == sorted(again.collect())
 
 
+def test_split_is_the_same_with_fewer_columns(spark):
+    # Alerts made up for the test.
+    rows = spark.range(60).selectExpr("cast(id as string) AS id", "if(id % 3 = 0, 'High', 'Low') AS risk_level", "repeat('x', 9) AS description")
+    narrow = model.split_rows(rows, keep=["id"])
+    assert set(narrow.columns) == {"id", "label", "split"}
+    assert sorted(narrow.select("id", "label", "split").collect()) == sorted(model.split_rows(rows).select("id", "label", "split").collect())
+
+
 def test_training_accuracy_and_reload(spark, folder):
     report = model.risk_model_train(spark, folder).first()
     assert report["num_trees"] == 100 and report["max_depth"] == 10
