@@ -116,3 +116,13 @@ def test_longest_prefix_lookup(spark):
             assert row["country"] == (feed_row["country"] or "Unknown")
             assert row["asn"] == (feed_row["asn"] or "Unknown")
             assert row["abuse_score"] == (feed_row["abuse_score"] or 0)
+
+
+def test_lookup_classifies_addresses_in_one_pass(spark):
+    feed = spark.createDataFrame(FEED, "cidr string, org string, asn string, country string, abuse_score int, category string, updated_at timestamp")
+    addresses = spark.range(1000).selectExpr("concat('93.184.33.', id % 256) as address")
+    lookup = intel.address_intel(addresses, intel.intel_networks(feed))
+    assert lookup._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1000") == 1
+    found = {r["address"]: r["matched_network"] for r in lookup.collect()}
+    assert len(found) == 256
+    assert found["93.184.33.7"] == "93.184.33.7/32" and found["93.184.33.8"] == "93.184.33.0/24"
