@@ -188,10 +188,12 @@ def respond_to(tables: RunTables, triaged: DataFrame, prior_blocks: DataFrame, a
     """
     before = blocks_before(tables, prior_blocks)
     book = respond.playbook_with_quarantine(quarantine_levels, playbook) if quarantine_levels else playbook
-    outcomes = respond.alert_outcomes(triaged, before, as_of, book, keep_columns=True)
+    owners = respond.block_owners(triaged, before, book).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = respond.alert_outcomes(triaged, before, as_of, book, keep_columns=True, owners=owners)
     processed = tables.write("processed", cases.with_case_ids(outcomes))
 
-    new_blocks = tables.write("blocklist", respond.block_decisions(triaged, before, as_of, playbook=book))
+    new_blocks = tables.write("blocklist", respond.block_decisions(triaged, before, as_of, playbook=book, owners=owners))
+    owners.unpersist()
     tables.write("merged_blocklist", respond.merge_blocklist(before, new_blocks))
     opened = tables.add_new("cases", cases.alert_cases(processed, addresses=True), "case_id")
     tables.write("observables", cases.case_observables(opened, keep=["opened_at"]))

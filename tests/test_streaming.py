@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from alertflow.plans import alerts, feeds
-from alertflow.sources.tables import read_table
+from alertflow.sources.tables import read_table, spread_rows
 from alertflow.streaming import jobs
 
 
@@ -86,3 +86,11 @@ def test_a_backlog_of_small_files_is_one_batch(spark, small_folder, scratch_dir)
     assert spark.read.parquet(f"{out_root}/level_counts").select("batch_id").distinct().count() == 1
     got = {r["risk_level"]: r["alerts"] for r in jobs.running_level_counts(spark, out_root).collect()}
     assert got == {r["risk_level"]: r["alerts"] for r in alerts.risk_level_counts(spark, small_folder).collect()}
+
+
+def test_rows_of_one_row_group_are_spread(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "one.parquet")
+    spark.range(10_000).coalesce(1).write.parquet(path)
+    held = spread_rows(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in held) == 10_000
