@@ -7,6 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from alertflow.operators.cases import unopened_cases
 from alertflow.plans import alerts, feeds
 from alertflow.sources.tables import read_table, spread_rows
 from alertflow.streaming import jobs
@@ -94,3 +95,10 @@ def test_rows_of_one_row_group_are_spread(spark, scratch_dir):
     held = spread_rows(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
     assert len(held) == spark.sparkContext.defaultParallelism
     assert sum(r["count"] for r in held) == 10_000
+
+
+def test_opened_cases_are_not_broadcast(spark):
+    new = spark.createDataFrame([("CASE-1", "a"), ("CASE-2", "b"), ("CASE-3", "c")], "case_id string, alert_id string")
+    fresh = unopened_cases(new, spark.createDataFrame([("CASE-2",), ("CASE-2",), ("CASE-4",)], "case_id string"))
+    assert sorted(r["case_id"] for r in fresh.collect()) == ["CASE-1", "CASE-3"]
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
