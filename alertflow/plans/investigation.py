@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from alertflow import schemas
 from alertflow.functions import net
 from alertflow.operators import feeds as feed_records
 from alertflow.operators import investigate, normalize
@@ -12,7 +11,7 @@ from alertflow.operators import spread as spread_inside
 from alertflow.operators.normalize import as_timestamp
 from alertflow.plans import feeds
 from alertflow.plans.alerts import RUN_AS_OF, AlertStages, blocklist_merge, use_utc
-from alertflow.session import checkpoint_root
+from alertflow.session import checkpoint_root, run_folder
 from alertflow.sources.tables import read_optional_table, read_table, spread
 
 
@@ -44,13 +43,18 @@ def alert_volume_spikes(spark, folder, factor: float = 3, min_alerts: int = 5):
 
 def incident_evidence(spark, folder, as_of=RUN_AS_OF, window_minutes: float = 15):
     """What the SIEM and the endpoints saw of each High alert's source around that time."""
-    high = AlertStages(spark, folder, as_of).scored.filter("risk_level = 'High'").select(*schemas.CANONICAL_COLUMNS).distinct()
-    valid = net.classify_distinct(high.select("source_ip"), "source_ip").filter("version is not null")
-    alerts = high.withColumn("alert_key", normalize.alert_key()).join(valid.select("source_ip"), "source_ip", "left_semi")
+    # Digests stand for alerts, items and lines, so that only small rows are compared. The alerts are written once, since several steps read them.
+    high = AlertStages(spark, folder, as_of).scored.filter("risk_level = 'High'")
+    path = run_folder(spark, "high-alerts")
+    high.select(normalize.alert_key().alias("alert_key"), "id", "timestamp", "source_ip").distinct().write.parquet(path)
+    distinct_alerts = spark.read.parquet(path)
+    valid = net.classify_distinct(distinct_alerts.select("source_ip"), "source_ip").filter("version is not null")
+    alerts = distinct_alerts.join(valid.select("source_ip"), "source_ip", "left_semi")
     items = feed_records.scan_siem_pages(read_optional_table(spark, folder, "siem_pages")).withColumn("_item_key", feed_records.siem_item_key())
-    siem = feed_records.flatten_siem(items.dropDuplicates(["_item_key"]), as_of)
-    events = feed_records.score_endpoint(feed_records.flatten_endpoint(read_optional_table(spark, folder, "endpoint_lines"), as_of))
-    return investigate.evidence_for(alerts, siem, events.dropDuplicates(["raw_log"]), window_minutes)
+    siem = feed_records.flatten_siem(items, as_of, keep=["_item_key"]).select("_item_key", "timestamp", "source_ip", "destination_ip").distinct()
+    events = feed_records.score_endpoint(feed_records.flatten_endpoint(read_optional_table(spark, folder, "endpoint_lines"), as_of)).select(
+        F.sha2("raw_log", 256).alias("_line_key"), "timestamp", "source_ip", "destination_ip", "endpoint_risk_score").distinct()
+    return investigate.evidence_for(alerts, siem, events, window_minutes)
 
 
 def compromise_spread(spark, folder, as_of=RUN_AS_OF):

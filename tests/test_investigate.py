@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from alertflow import schemas
 from alertflow.operators import investigate
 from alertflow.plans import alerts, investigation
+from alertflow.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 6, 1, 12)
 
@@ -126,3 +128,24 @@ def test_evidence_equals_comparing_every_pair(spark):
             want.append((f"k{i}", f"id{i}", a[0], a[1], len(s), len(e), min(times, default=None), max(times, default=None), max((r[3] for r in e), default=None)))
         got = investigate.evidence_for(alerts, spark.createDataFrame(siem, schema), spark.createDataFrame(events, schema), minutes)
         assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
+
+
+def test_evidence_works_out_the_high_alerts_once(spark, scratch_dir):
+    # All records are made up for this test; each was delivered twice.
+    source, at = "203.0.114.7", "2025-06-01T12:00:00Z"
+    alert = {"id": "a1", "timestamp": at, "source_ip": source, "destination_ip": "10.0.0.1", "severity": "Critical", "source_file": "a.json"}
+    item = {"id": "1", "timestamp": "2025-06-01T12:05:00Z", "data": {"srcip": source, "dstip": "10.0.0.1"}}
+    page = json.dumps({"data": {"affected_items": [item]}})
+    line = json.dumps({"EventID": 3, "RecordID": "1", "TimeCreated": "2025-06-01T12:10:00Z", "EventData": {"SourceIp": "10.0.0.1", "DestinationIp": source}})
+    rows = {
+        "alert_records": [alert, alert, {**alert, "id": "a2", "source_ip": "not an address"}],
+        "net_intel": [{"cidr": "203.0.114.0/24", "org": "Example", "country": "RU", "abuse_score": 100, "updated_at": START}],
+        "siem_pages": [{"page_id": 1, "body": page}, {"page_id": 2, "body": page}],
+        "endpoint_lines": [{"line_id": 1, "line": line}, {"line_id": 2, "line": line}],
+    }
+    for name, table in rows.items():
+        spark.createDataFrame(table, TABLE_SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    evidence = investigation.incident_evidence(spark, scratch_dir)
+    got = evidence.select("id", "siem_items", "endpoint_events", "first_evidence", "last_evidence", "max_endpoint_score").collect()
+    assert [tuple(r) for r in got] == [("a1", 1, 1, START + timedelta(minutes=5), START + timedelta(minutes=10), 20)]
+    assert not [f for f in evidence.inputFiles() if "alert_records" in f]
